@@ -14,7 +14,7 @@ from ..functions.labels import advertiser_key, hour_of_day, iso_year, week_no, w
 from ..operators.current import current_rows
 from ..operators.lookups import map_network
 from ..operators.sizing import sized_broadcast
-from ..schemas import CORRECT_LINE_ITEM, PRODUCT, WRONG_LINE_ITEM
+from ..schemas import CORRECT_LINE_ITEM, WRONG_LINE_ITEM
 
 
 def _keyed_current(spot: DataFrame) -> DataFrame:
@@ -196,25 +196,6 @@ def feed_reconciliation(spot: DataFrame, order_lines: DataFrame) -> DataFrame:
                     (F.col("spot_imps") - F.col("line_imps")).alias("diff"))
 
 
-def booking_flight_delivery(spot: DataFrame, placements: DataFrame, product: str = PRODUCT) -> DataFrame:
-    """Per booked flight, current impressions inside and outside its dates."""
-    flights = (placements.where(F.col("product_name") == product)
-               .select("line_item_id", F.col("line_item_start_date").alias("flight_start"),
-                       F.to_date("line_item_end_date").alias("flight_end")).distinct())
-    daily = (_keyed_current(spot).groupBy("edi_order_number", "date")
-             .agg(F.sum("impressions").alias("imps"))
-             .select(F.col("edi_order_number").cast("string").alias("_id"), "date", "imps"))
-    j = flights.join(sized_broadcast(daily), flights["line_item_id"] == daily["_id"], "left")
-    inside = F.coalesce(F.col("date").between(F.col("flight_start"), F.col("flight_end")), F.lit(False))
-    return (j.groupBy("line_item_id", "flight_start", "flight_end")
-            .agg(_sum0_expr(F.when(inside, F.col("imps"))).alias("in_flight"),
-                 _sum0_expr(F.when(~inside & F.col("date").isNotNull(), F.col("imps"))).alias("out_of_flight")))
-
-
-def _sum0_expr(c):
-    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-
-
 def unkeyed_impressions_by_order(spot: DataFrame) -> DataFrame:
     """Current impressions with no line item ID, per insertion order and day."""
     rows = current_rows(spot).where(F.col("edi_order_number").isNull())
