@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from ..operators.current import current_rows
 from ..operators.replace import remap_value
@@ -63,7 +63,7 @@ def with_lineage(rows: DataFrame, time_col: str = "started_at", dag_col: str = "
 
 
 def fact_refresh(spot: DataFrame, load_runs: DataFrame, old_id: int = WRONG_LINE_ITEM,
-                 new_id: int = CORRECT_LINE_ITEM) -> DataFrame:
+                 new_id: int = CORRECT_LINE_ITEM, remap: bool = True) -> DataFrame:
     """The fact after applying every successfully loaded delivery in run order.
 
     For each date, the rows of the last applied delivery holding it; NULL-date
@@ -73,6 +73,8 @@ def fact_refresh(spot: DataFrame, load_runs: DataFrame, old_id: int = WRONG_LINE
     rows = applied_rows(spot, load_runs)
     owned = current_rows(rows, order_cols=("started_at", "file_name"), keep_null_dates=True)
     fact = with_lineage(owned)
+    if not remap:
+        return fact
     return fact.withColumn("edi_order_number", remap_value("edi_order_number", old_id, new_id).cast("bigint"))
 
 
@@ -141,3 +143,13 @@ def fact_lineage_summary(spot: DataFrame, load_runs: DataFrame) -> DataFrame:
 
 
 FACT_OUTPUT_COLUMNS = FACT_COLUMNS
+
+LINE_ITEM_FACT_SCHEMA = T.StructType([
+    T.StructField("advertiser", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("insertion_order", T.StringType()), T.StructField("edi_order_number", T.LongType()),
+    T.StructField("impressions", T.LongType()), T.StructField("bq_insertion_time", T.TimestampType()),
+    T.StructField("dag_id", T.StringType()), T.StructField("dag_run_id", T.StringType()),
+    T.StructField("file_name", T.StringType())])
+UNKEYED_LOG_SCHEMA = T.StructType([
+    T.StructField("insertion_order", T.StringType()), T.StructField("event_date", T.DateType()),
+    T.StructField("file_name", T.StringType()), T.StructField("log_time", T.TimestampType())])
