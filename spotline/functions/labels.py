@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
 
@@ -54,24 +52,28 @@ def weekday_agrees(label: Column, date: Column) -> Column:
     return (lab == full) | (lab == F.substring(full, 1, 3))
 
 
-def _fold_advertiser(s: pd.Series) -> pd.Series:
-    def one(v):
-        if v is None:
-            return None
-        return " ".join(unicodedata.normalize("NFC", v).split()).lower()
-    return s.map(one)
-
-
-def _fold_nfkc(s: pd.Series) -> pd.Series:
-    def one(v):
-        if v is None:
-            return None
-        return unicodedata.normalize("NFKC", v).strip().lower()
-    return s.map(one)
+def _folder(form: str, collapse_inner: bool):
+    """A pandas batch function that Unicode-normalises, trims and lower-cases names.
 
-
-# Unicode normalisation has no JVM built-in, so these two run as Arrow-batched pandas UDFs.
-advertiser_key = F.pandas_udf(_fold_advertiser, T.StringType())
+    Built inside a factory so the executors receive the function itself and
+    need not import this package.
+    """
+    import unicodedata as _ud
+
+    def fold(s: pd.Series) -> pd.Series:
+        def one(v):
+            if v is None:
+                return None
+            t = _ud.normalize(form, v)
+            t = " ".join(t.split()) if collapse_inner else t.strip()
+            return t.lower()
+        return s.map(one)
+    return fold
+
+
+# Unicode normalisation has no JVM built-in, so these two run as Arrow-batched
+# pandas UDFs; callers apply them to distinct names after pre-aggregation.
+advertiser_key = F.pandas_udf(_folder("NFC", True), T.StringType())
 advertiser_key.__doc__ = "NFC-normalise, trim, collapse inner white space to one space, lower-case."
-nfkc_fold = F.pandas_udf(_fold_nfkc, T.StringType())
+nfkc_fold = F.pandas_udf(_folder("NFKC", False), T.StringType())
 nfkc_fold.__doc__ = "NFKC-normalise, strip surrounding white space, lower-case."
