@@ -17,7 +17,8 @@ from ..operators.lookups import network_pairs
 from ..operators.sizing import sized_broadcast
 from ..schemas import STAGING_COLUMNS
 
-_KEYED = F.col("edi_order_number").isNotNull()
+def _keyed():
+    return F.col("edi_order_number").isNotNull()
 
 
 def delivery_summary(spot: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def delivery_summary(spot: DataFrame) -> DataFrame:
             .agg(F.max("insertion_datetime").alias("insertion_datetime"),
                  F.count(F.lit(1)).alias("rows"),
                  F.count("edi_order_number").alias("keyed_rows"),
-                 F.count(F.when(~_KEYED, 1)).alias("unkeyed_rows"),
+                 F.count(F.when(~_keyed(), 1)).alias("unkeyed_rows"),
                  F.count(F.when(F.col("date").isNull(), 1)).alias("null_date_rows"),
                  F.sum("impressions").alias("impressions"),
                  F.min("date").alias("min_date"), F.max("date").alias("max_date"),
@@ -77,7 +78,7 @@ def negative_impressions(spot: DataFrame) -> DataFrame:
 def unknown_market_codes(spot: DataFrame, market_codes: DataFrame) -> DataFrame:
     """Delivered market codes (NULL included) that the lookup does not list."""
     per = (spot.groupBy("dma_code")
-           .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(_KEYED, 1)).alias("keyed_rows"),
+           .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(_keyed(), 1)).alias("keyed_rows"),
                 F.sum("impressions").alias("impressions")))
     known = sized_broadcast(market_codes.select(F.col("nielsen_dmaid").alias("_k")).distinct())
     out = per.join(known, per["dma_code"] == known["_k"], "left_anti")
@@ -104,7 +105,7 @@ def unmapped_networks(spot: DataFrame, network_map: DataFrame) -> DataFrame:
     """Delivered network names (NULL included) with no non-NULL canonical mapping."""
     per = (spot.groupBy("network")
            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
-                F.sum(F.when(_KEYED, F.col("impressions"))).cast("bigint").alias("impressions")))
+                F.sum(F.when(_keyed(), F.col("impressions"))).cast("bigint").alias("impressions")))
     mapped = sized_broadcast(network_map.where(F.col("objective_name").isNotNull())
                              .select(F.col("spectrum_name").alias("_s")).distinct())
     return per.join(mapped, per["network"] == mapped["_s"], "left_anti")
@@ -169,7 +170,7 @@ def restatement_deltas(spot: DataFrame) -> DataFrame:
                  F.min_by("file_name", F.struct("_t", "file_name")).alias("_first"),
                  F.max_by("file_name", F.struct("_t", "file_name")).alias("_current"))
             .where(F.col("_files") >= 2))
-    sums = (dated.where(_KEYED).groupBy("date", "file_name", "edi_order_number")
+    sums = (dated.where(_keyed()).groupBy("date", "file_name", "edi_order_number")
             .agg(F.sum("impressions").alias("_imps")))
     j = sums.join(ends, "date", "inner").where((F.col("file_name") == F.col("_first"))
                                                 | (F.col("file_name") == F.col("_current")))
@@ -182,7 +183,7 @@ def restatement_deltas(spot: DataFrame) -> DataFrame:
 
 def line_item_attribute_conflicts(spot: DataFrame) -> DataFrame:
     """Line items delivered under more than one insertion order or folded advertiser name."""
-    keyed = spot.where(_KEYED)
+    keyed = spot.where(_keyed())
     # Fold only the distinct (line item, advertiser) texts, not every row.
     adv = keyed.where(F.col("advertiser").isNotNull()).select("edi_order_number", "advertiser").distinct()
     folded = (adv.withColumn("_f", nfkc_fold(F.col("advertiser")))
