@@ -51,7 +51,7 @@ def landed_lines(spark: SparkSession, drop_folder: str) -> DataFrame:
     text and split on ``\\n``; a trailing line break yields a final empty line.
     """
     root = drop_folder.rstrip("/")
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
+    raw = (spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
            .select(F.col("_metadata.file_path").alias("_uri"), "value"))
     return _numbered(raw, root)
 
@@ -95,7 +95,7 @@ def header_layout(header: Column) -> Column:
     """Header names, trimmed and lower-cased, in order."""
     return F.transform(split_fields(header), lambda x: F.lower(F.trim(
         F.when(x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
-               F.regexp_replace(F.expr("substring(x, 2, length(x) - 2)"), '""', '"')).otherwise(x))))
+               F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), '""', '"')).otherwise(x))))
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def header_bindings(lines: DataFrame) -> DataFrame:
 def _good(kind: str, v: Column) -> Column:
     if kind == "int":
         return v.rlike(_INTEGER) & v.try_cast("bigint").isNotNull()
-    return v.rlike(_DATE) & F.try_to_date(v, F.lit("yyyy-MM-dd")).isNotNull()
+    return v.rlike(_DATE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
 
 
 def _kind(col: str) -> str | None:
@@ -185,7 +185,7 @@ def _typed(c: str) -> Column:
     if kind == "int":
         return v.try_cast("bigint").alias(c)
     if kind == "date":
-        return F.try_to_date(v, F.lit("yyyy-MM-dd")).alias(c)
+        return F.try_to_date(v, "yyyy-MM-dd").alias(c)
     return v.cast(FEED_TYPES[c]).alias(c)
 
 
