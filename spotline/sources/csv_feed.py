@@ -53,10 +53,11 @@ def landed_lines(spark: SparkSession, drop_folder: str) -> DataFrame:
     root = drop_folder.rstrip("/")
     raw = (spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
            .select(F.col("_metadata.file_path").alias("_uri"), "value"))
-    return _numbered(raw, root)
+    return numbered_lines(raw, root)
 
 
-def _numbered(raw: DataFrame, root: str) -> DataFrame:
+def numbered_lines(raw: DataFrame, root: str) -> DataFrame:
+    """Split whole-file texts (``_uri``, ``value``) under ``root`` into numbered lines."""
     # Scan paths are URIs with percent-encoding; a literal '+' must survive decoding.
     decoded = F.url_decode(F.regexp_replace(F.col("_uri"), r"\+", "%2B"))
     root_path = urlparse(root).path if "://" in root or root.startswith("file:") else os.path.abspath(root)
