@@ -296,3 +296,35 @@ def line_item_fact_refresh(spark: SparkSession, tables_dir: str, run_time: datet
 
 def fact_lineage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.fact_lineage_summary(_spot(spark, tables_dir), src.load_runs(spark, tables_dir))
+
+
+def daily_refresh_run(spark: SparkSession, tables_dir: str, partner: str = PARTNER) -> DataFrame:
+    """Bring the warehouse up to the newest delivery, then run the daily refresh for it.
+
+    Every earlier delivery is applied in one backfill plan; the newest
+    delivery (latest load time, then greatest name) is then applied by the
+    daily refresh run, as the scheduler would.  Returns the run's report.
+    """
+    from .refresh import Warehouse, refresh_run
+    from ..schemas import RunContext
+
+    spot = _spot(spark, tables_dir)
+    lr = src.load_runs(spark, tables_dir)
+    last = (spot.groupBy("file_name").agg(F.max("insertion_datetime").alias("t"))
+            .orderBy(F.desc("t"), F.desc("file_name")).first())
+    earlier = spot.where(F.col("file_name") != last["file_name"])
+    wh = Warehouse.create(spark)
+    seeded = facts.fact_refresh(earlier, lr, remap=False)
+    wh.fact.replace_dates(seeded, seeded.select("date"), "date")
+    for table, rows in ((wh.line_item_daily, totals.line_item_daily_remapped(earlier, partner)),
+                        (wh.dma_daily, totals.dma_daily_remapped(earlier, src.market_codes(spark, tables_dir),
+                                                                 partner)),
+                        (wh.network_daily, totals.network_daily(earlier, src.network_map(spark, tables_dir),
+                                                                partner))):
+        table.replace_dates(rows, rows.select("event_date"), "event_date", {"partner": partner})
+    ok = facts.successful_loads(lr).where(F.col("file_name") == last["file_name"]).first()
+    run = RunContext(run_time=ok["started_at"] if ok else last["t"], dag_id=ok["dag_id"] if ok else DAG_ID,
+                     dag_run_id=ok["run_id"] if ok else None)
+    staging = spot.where(F.col("file_name") == last["file_name"])
+    return refresh_run(spark, wh, staging, src.market_codes(spark, tables_dir), src.network_map(spark, tables_dir),
+                       src.placement_dim(spark, tables_dir), run, partner)
