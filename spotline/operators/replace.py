@@ -24,15 +24,16 @@ def replace_dates(target: DataFrame, rows: DataFrame, dates: DataFrame, date_col
     check; the target side is not shuffled.
     """
     d = sized_broadcast(dates.where(F.col(date_col).isNotNull()).select(date_col).distinct())
-    hit = target.join(d, date_col, "left_semi")
-    keep = target.join(d, date_col, "left_anti")
+    cols = target.columns
+    hit = target.join(d, date_col, "left_semi").select(*cols)
+    keep = target.join(d, date_col, "left_anti").select(*cols)
     if scope:
         in_scope = F.lit(True)
         for c, v in scope.items():
             in_scope = in_scope & (F.col(c) == F.lit(v))
         # On the batch's dates, rows outside the scope (e.g. other partners) survive.
         keep = keep.unionByName(hit.where(~F.coalesce(in_scope, F.lit(False))))
-    return keep.unionByName(rows.select(*target.columns))
+    return keep.unionByName(rows.select(*cols))
 
 
 def remap_value(col: str, old, new, when: Column | None = None) -> Column:
