@@ -67,7 +67,13 @@ class PartitionedTable:
 
     # -- writing -------------------------------------------------------------
     def _aligned(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(c).cast(self._types[c]).alias(c) for c in self.stored_columns])
+        out = rows.select(*[F.col(c).cast(self._types[c]).alias(c) for c in self.stored_columns])
+        if self.partition_cols:
+            # Rebalance on the partition columns: adaptive execution coalesces small
+            # partitions into few files and splits a large one into advisory-size
+            # pieces, so one big date never lands in a single task.
+            out = out.hint("rebalance", *self.partition_cols)
+        return out
 
     def append(self, rows: DataFrame) -> None:
         self._aligned(rows).write.insertInto(self.name)
