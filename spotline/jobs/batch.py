@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.current import current_rows
 from ..operators.replace import remap_value
+from ..operators.sizing import release_sides
 from ..plans import analytics, audits, checks, facts, runs, totals
 from ..schemas import (CORRECT_LINE_ITEM, DAG_ID, FACT_SCHEMA, PARTNER, STAGING_SCHEMA, WRONG_LINE_ITEM)
 from ..sinks.tables import PartitionedTable
@@ -207,6 +208,7 @@ def _store_totals(spark, name, schema, rows, dates, partner, remap=False):
         old, new = str(WRONG_LINE_ITEM), str(CORRECT_LINE_ITEM)
         table.rewrite_where((F.col("partner") == partner) & (F.col("line_item_id") == old),
                             lambda df: df.withColumn("line_item_id", remap_value("line_item_id", old, new)))
+    release_sides()
     return table.read()
 
 
@@ -249,6 +251,7 @@ def network_daily(spark: SparkSession, tables_dir: str, partner: str = PARTNER)
 def fact_append(spark: SparkSession, tables_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     table = PartitionedTable(spark, "fact", FACT_SCHEMA, ())
     table.append(facts.fact_append(_spot(spark, tables_dir), run_time))
+    release_sides()
     return table.read()
 
 
@@ -262,6 +265,7 @@ def fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                         lambda df: df.withColumn("edi_order_number",
                                                  remap_value("edi_order_number", WRONG_LINE_ITEM,
                                                              CORRECT_LINE_ITEM).cast("bigint")))
+    release_sides()
     return table.read()
 
 
@@ -270,18 +274,21 @@ def fact_refresh_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = facts.fact_refresh_passthrough(spot)
     table = PartitionedTable(spark, "staged_fact", STAGING_SCHEMA, ("date",))
     table.replace_dates(rows, spot.select("date"), "date")
+    release_sides()
     return table.read()
 
 
 def unkeyed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = PartitionedTable(spark, "unkeyed_log", facts.UNKEYED_LOG_SCHEMA, ())
     log.append(facts.unkeyed_log(_spot(spark, tables_dir), src.load_runs(spark, tables_dir)))
+    release_sides()
     return log.read()
 
 
 def unkeyed_log_scan_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = PartitionedTable(spark, "unkeyed_log", facts.UNKEYED_LOG_SCHEMA, ())
     log.append(facts.unkeyed_log_scan_time(_spot(spark, tables_dir)))
+    release_sides()
     return log.read()
 
 
@@ -291,6 +298,7 @@ def line_item_fact_refresh(spark: SparkSession, tables_dir: str, run_time: datet
     rows = facts.line_item_fact_refresh(lines, run_time, dag_id, dag_run_id)
     table = PartitionedTable(spark, "line_item_fact", facts.LINE_ITEM_FACT_SCHEMA, ("date",))
     table.replace_dates(rows, lines.select("date"), "date")
+    release_sides()
     return table.read()
 
 

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..operators.replace import remap_value
+from ..operators.sizing import release_sides
 from ..plans import checks, facts, totals
 from ..schemas import DEFAULT_REMAP, FACT_SCHEMA, PARTNER, Remap, RunContext
 from ..sinks.tables import PartitionedTable
@@ -105,4 +106,5 @@ def refresh_run(spark: SparkSession, wh: Warehouse, staging: DataFrame, market_c
             df.unpersist()
     finally:
         staging.unpersist()
+        release_sides()
     return spark.createDataFrame(report, "step string, rows bigint")

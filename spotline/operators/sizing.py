@@ -9,14 +9,25 @@ from pyspark.sql import DataFrame, functions as F
 # this; anything larger goes through a shuffle join planned by Catalyst/AQE.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
+_held: list[DataFrame] = []
+
 
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Return ``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
-    The side is persisted (memory and disk, so a lost executor recomputes it
-    from lineage) and counted; the count is the size proof.  Beyond the bound
-    the plain DataFrame is returned and the join shuffles.
+    The side is persisted (memory and disk; a lost executor recomputes it from
+    lineage) and counted, stopping after ``max_rows + 1`` rows; the count is
+    the size proof, and the side is computed once for both the count and the
+    join.  Beyond the bound the join shuffles.  Sides stay cached until
+    :func:`release_sides` is called, which jobs do once their writes are done.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _held.append(kept)
     n = kept.limit(max_rows + 1).count()
     return F.broadcast(kept) if n <= max_rows else kept
+
+
+def release_sides() -> None:
+    """Unpersist every side cached by :func:`sized_broadcast` so far."""
+    while _held:
+        _held.pop().unpersist()

@@ -282,12 +282,10 @@ def strict_rows(lines: DataFrame, path: str) -> DataFrame:
 def stage_strict(lines: DataFrame, path: str) -> DataFrame:
     """Rows of one file by position; raises :class:`StrictLoadError` if any row is bad.
 
-    The check is one aggregation over the file; the returned plan reuses the
-    persisted parse, so the file is parsed once.
+    The parse is materialised once (checkpoint), checked, and the returned
+    plan reads the materialised rows, so the file is parsed once.
     """
-    rows = strict_rows(lines, path).persist()
-    problems = rows.where("_problem").limit(1).count()
-    if problems:
-        rows.unpersist()
+    rows = strict_rows(lines, path).checkpoint(eager=True)
+    if rows.where("_problem").limit(1).count():
         raise StrictLoadError(f"strict load of {path} found rows it cannot convert")
     return rows.select(*[_typed(c) for c in FEED_COLUMNS])
