@@ -336,3 +336,8 @@ def daily_refresh_run(spark: SparkSession, tables_dir: str, partner: str = PARTN
     staging = spot.where(F.col("file_name") == last["file_name"])
     return refresh_run(spark, wh, staging, src.market_codes(spark, tables_dir), src.network_map(spark, tables_dir),
                        src.placement_dim(spark, tables_dir), run, partner)
+
+
+def totals_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.totals_consistency(_spot(spark, tables_dir), src.market_codes(spark, tables_dir),
+                                        src.network_map(spark, tables_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.labels import advertiser_key, hour_of_day, iso_year, week_no, week_year
 from ..operators.current import current_rows
-from ..operators.lookups import map_network
+from ..operators.lookups import map_network, network_pairs
 from ..operators.sizing import sized_broadcast
 from ..schemas import CORRECT_LINE_ITEM, WRONG_LINE_ITEM
 
@@ -202,3 +202,36 @@ def unkeyed_impressions_by_order(spot: DataFrame) -> DataFrame:
     return (rows.groupBy("insertion_order", "date")
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("impressions").alias("impressions"),
                  F.countDistinct("dma_code").alias("markets")))
+
+
+def totals_consistency(spot: DataFrame, market_codes: DataFrame, network_map: DataFrame) -> DataFrame:
+    """Per line item and day, where the market and network totals disagree with the line item total.
+
+    Over the current keyed rows, the market total counts a group once per
+    lookup row of its code (once when the code is unknown) and the network
+    total once per distinct canonical name of its feed name (once when
+    unmapped), as the maintained totals do.  Only disagreeing days are
+    listed; the excess columns say how much each lookup inflated the day.
+    """
+    rows = _keyed_current(spot)
+    codes = sized_broadcast(market_codes.groupBy(F.col("nielsen_dmaid").alias("_code"))
+                            .agg(F.count(F.lit(1)).alias("_copies")))
+    names = sized_broadcast(network_pairs(network_map).groupBy(F.col("spectrum_name").alias("_name"))
+                            .agg(F.count(F.lit(1)).alias("_names")))
+    by_code = (rows.groupBy("edi_order_number", "date", "dma_code").agg(F.sum("impressions").alias("_i"))
+               .join(codes, F.col("dma_code") == F.col("_code"), "left")
+               .groupBy("edi_order_number", "date")
+               .agg(F.sum(F.coalesce(F.col("_i"), F.lit(0)) * F.coalesce(F.col("_copies"), F.lit(1)))
+                    .alias("market_imps"),
+                    F.sum(F.coalesce(F.col("_i"), F.lit(0))).alias("line_item_imps")))
+    by_name = (rows.groupBy("edi_order_number", "date", "network").agg(F.sum("impressions").alias("_i"))
+               .join(names, F.col("network") == F.col("_name"), "left")
+               .groupBy("edi_order_number", "date")
+               .agg(F.sum(F.coalesce(F.col("_i"), F.lit(0)) * F.coalesce(F.col("_names"), F.lit(1)))
+                    .alias("network_imps")))
+    j = by_code.join(by_name, ["edi_order_number", "date"], "inner")
+    out = j.select("edi_order_number", "date", F.col("line_item_imps").cast("bigint"),
+                   F.col("market_imps").cast("bigint"), F.col("network_imps").cast("bigint"),
+                   (F.col("market_imps") - F.col("line_item_imps")).cast("bigint").alias("market_excess"),
+                   (F.col("network_imps") - F.col("line_item_imps")).cast("bigint").alias("network_excess"))
+    return out.where((F.col("market_excess") != 0) | (F.col("network_excess") != 0))
