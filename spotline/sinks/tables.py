@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from ..operators.sizing import sized_broadcast
 from ..session import conf_override, fresh_location
 
 
@@ -140,7 +141,8 @@ class PartitionedTable:
         for c in self.partition_cols:
             eq = stored[c].eqNullSafe(hit[f"_hit_{c}"])
             cond = eq if cond is None else cond & eq
-        affected = stored.join(F.broadcast(hit), cond, "left_semi")
+        # The partition list is bounded by the table's partitions; broadcast after a size check.
+        affected = stored.join(sized_broadcast(hit), cond, "left_semi")
         fixed = update(affected)
         fixed = fixed.checkpoint(eager=True)
         self.overwrite_partitions(fixed)
