@@ -26,6 +26,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..operators.sizing import sized_broadcast
+from ..session import shared_root
 from ..schemas import DATE_COLUMNS, FEED_COLUMNS, FEED_TYPES, INTEGER_COLUMNS
 
 DEFAULT_PREFIX = "preprocessing/"
@@ -285,6 +286,7 @@ def stage_strict(lines: DataFrame, path: str) -> DataFrame:
     The parse is materialised once (checkpoint), checked, and the returned
     plan reads the materialised rows, so the file is parsed once.
     """
+    shared_root(lines.sparkSession)
     rows = strict_rows(lines, path).checkpoint(eager=True)
     if rows.where("_problem").limit(1).count():
         raise StrictLoadError(f"strict load of {path} found rows it cannot convert")
