@@ -6,6 +6,11 @@ import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
 
 
+def utc_date(ts: Column) -> Column:
+    """Calendar day (UTC) of a timestamp instant, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def week_year(date: Column) -> Column:
     """Calendar year of the date (paired with the ISO week number on purpose)."""
     return F.year(date).cast("bigint")

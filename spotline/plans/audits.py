@@ -11,7 +11,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..functions.labels import advertiser_key, hour_of_day, iso_year, nfkc_fold, week_no, week_year, weekday_agrees
+from ..functions.labels import (advertiser_key, hour_of_day, iso_year, nfkc_fold, utc_date, week_no, week_year,
+                               weekday_agrees)
 from ..operators.current import date_owners
 from ..operators.lookups import network_pairs
 from ..operators.sizing import sized_broadcast
@@ -46,8 +47,7 @@ def duplicate_feed_rows(spot: DataFrame) -> DataFrame:
 
 def late_rows(spot: DataFrame, lateness_days: int = 14) -> DataFrame:
     """Rows dated more than ``lateness_days`` before their file's load date (UTC), per file and date."""
-    # UTC calendar day of the load instant, independent of the session time zone.
-    load_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("insertion_datetime")) / 86400).cast("int"))
+    load_day = utc_date(F.col("insertion_datetime"))
     late = spot.where(F.col("date") < F.date_sub(load_day, lateness_days))
     return (late.groupBy("file_name", "date")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),

@@ -116,11 +116,16 @@ class PartitionedTable:
         try:
             dated = rows.where(F.col(date_col).isNotNull())
             self.overwrite_partitions(dated)
-            self.append(rows.where(F.col(date_col).isNull()))
+            # One small job finds the emptied dates and whether NULL-date rows exist.
             filled = dated.select(date_col).distinct()
             emptied = (dates.where(F.col(date_col).isNotNull()).select(date_col).distinct()
-                       .join(filled, date_col, "left_anti"))
-            specs = [dict(scope, **{date_col: r[0]}) for r in emptied.collect()]
+                       .join(filled, date_col, "left_anti").select(date_col, F.lit(False).alias("_undated")))
+            undated = (rows.where(F.col(date_col).isNull()).limit(1)
+                       .select(date_col, F.lit(True).alias("_undated")))
+            info = emptied.unionByName(undated).collect()
+            if any(r["_undated"] for r in info):
+                self.append(rows.where(F.col(date_col).isNull()))
+            specs = [dict(scope, **{date_col: r[date_col]}) for r in info if not r["_undated"]]
             if specs:
                 self.drop_partitions(specs)
         finally:
