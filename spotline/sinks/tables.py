@@ -102,14 +102,16 @@ class PartitionedTable:
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({pspec}) SELECT {empty} WHERE false")
 
     def replace_dates(self, rows: DataFrame, dates: DataFrame, date_col: str,
-                      scope: dict | None = None) -> None:
+                      scope: dict | None = None, write_undated=None) -> None:
         """Replace, within ``scope`` (fixed partition values such as a partner), every
         partition whose date is in ``dates`` with ``rows``.
 
         ``rows`` must carry the scope's values.  Dated rows go in by dynamic
         overwrite; NULL-date rows are appended (an ``IN`` test never matches
         NULL, so they are never deleted); dates with no new rows are emptied.
-        Only the distinct date list reaches the driver.
+        Only the distinct date list reaches the driver.  ``write_undated``
+        replaces the plain append of NULL-date rows (a stream keys them by
+        micro-batch so a retry is idempotent).
         """
         scope = dict(scope or {})
         rows = rows.persist()
@@ -124,7 +126,7 @@ class PartitionedTable:
                        .select(date_col, F.lit(True).alias("_undated")))
             info = emptied.unionByName(undated).collect()
             if any(r["_undated"] for r in info):
-                self.append(rows.where(F.col(date_col).isNull()))
+                (write_undated or self.append)(rows.where(F.col(date_col).isNull()))
             specs = [dict(scope, **{date_col: r[date_col]}) for r in info if not r["_undated"]]
             if specs:
                 self.drop_partitions(specs)
