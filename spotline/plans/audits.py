@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..functions.labels import (advertiser_key, hour_of_day, iso_year, nfkc_fold, utc_date, week_no, week_year,
                                weekday_agrees)
-from ..operators.current import date_owners
 from ..operators.lookups import network_pairs
 from ..operators.sizing import sized_broadcast
 from ..schemas import STAGING_COLUMNS
@@ -198,9 +197,3 @@ def line_item_attribute_conflicts(spot: DataFrame) -> DataFrame:
                    F.coalesce(F.col("advertisers_folded"), F.lit(0)).cast("bigint").alias("advertisers_folded"),
                    F.col("rows").cast("bigint"), F.col("impressions").cast("bigint"))
     return out.where((F.col("orders") > 1) | (F.col("advertisers_folded") > 1))
-
-
-def date_owner_files(spot: DataFrame) -> DataFrame:
-    """For each non-null date, the file whose rows are current."""
-    return date_owners(spot)
-

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from ..operators.current import current_rows
 from ..operators.replace import remap_value
 from ..operators.sizing import sized_broadcast
-from ..schemas import CORRECT_LINE_ITEM, FACT_COLUMNS, FEED_COLUMNS, WRONG_LINE_ITEM
+from ..schemas import CORRECT_LINE_ITEM, FEED_COLUMNS, WRONG_LINE_ITEM
 
 
 def fact_append(staging: DataFrame, run_time: datetime, dag_id: str | None = None,
@@ -142,7 +142,6 @@ def fact_lineage_summary(spot: DataFrame, load_runs: DataFrame) -> DataFrame:
                         for c in ("rows", "dates", "null_date_rows")])
 
 
-FACT_OUTPUT_COLUMNS = FACT_COLUMNS
 
 LINE_ITEM_FACT_SCHEMA = T.StructType([
     T.StructField("advertiser", T.StringType()), T.StructField("date", T.DateType()),

@@ -14,7 +14,6 @@ partitions.  Three kinds of write are used:
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -154,6 +153,3 @@ class PartitionedTable:
         fixed = fixed.checkpoint(eager=True)
         self.overwrite_partitions(fixed)
 
-
-def today_utc() -> _dt.date:
-    return _dt.datetime.now(_dt.timezone.utc).date()
