@@ -203,9 +203,14 @@ def reloaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _store_totals(spark, name, schema, rows, dates, partner, remap=False):
     table = PartitionedTable(spark, name, schema, ("partner", "event_date"))
+    old, new = str(WRONG_LINE_ITEM), str(CORRECT_LINE_ITEM)
+    if remap:
+        # The correction never re-sums, so fixing the new rows before they are
+        # written equals fixing them after; the rewrite below then touches only
+        # older partitions that still hold the wrong ID.
+        rows = rows.withColumn("line_item_id", remap_value("line_item_id", old, new))
     table.replace_dates(rows, dates, "event_date", scope={"partner": partner})
     if remap:
-        old, new = str(WRONG_LINE_ITEM), str(CORRECT_LINE_ITEM)
         table.rewrite_where((F.col("partner") == partner) & (F.col("line_item_id") == old),
                             lambda df: df.withColumn("line_item_id", remap_value("line_item_id", old, new)))
     release_sides()
@@ -257,10 +262,12 @@ def fact_append(spark: SparkSession, tables_dir: str, run_time: datetime = DEFAU
 
 def fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     spot, lr = _spot(spark, tables_dir), src.load_runs(spark, tables_dir)
-    unfixed = facts.fact_refresh(spot, lr, remap=False)
+    # The new rows are written already corrected (the fix does not re-sum, so
+    # order does not matter); the rewrite then covers only older partitions.
+    fixed = facts.fact_refresh(spot, lr, remap=True)
     table = PartitionedTable(spark, "fact", FACT_SCHEMA, ("date",))
-    table.replace_dates(unfixed, unfixed.select("date"), "date")
-    # The ID correction rewrites only the date partitions that hold the wrong ID.
+    table.replace_dates(fixed, fixed.select("date"), "date")
+    # The ID correction rewrites only the date partitions that still hold the wrong ID.
     table.rewrite_where(F.col("edi_order_number") == WRONG_LINE_ITEM,
                         lambda df: df.withColumn("edi_order_number",
                                                  remap_value("edi_order_number", WRONG_LINE_ITEM,

@@ -55,6 +55,11 @@ class Warehouse:
         )
 
 
+def _fixed_string_id(rows: DataFrame, remap: Remap) -> DataFrame:
+    """New totals rows (all of one partner) with the wrong ID corrected."""
+    return rows.withColumn("line_item_id", remap_value("line_item_id", str(remap.old), str(remap.new)))
+
+
 def _fix_string_id(table: PartitionedTable, partner: str, remap: Remap) -> None:
     old, new = str(remap.old), str(remap.new)
     table.rewrite_where((F.col("partner") == partner) & (F.col("line_item_id") == old),
@@ -72,7 +77,12 @@ def refresh_run(spark: SparkSession, wh: Warehouse, staging: DataFrame, market_c
         dates = staging.select("date")
         event_dates = staging.select(F.col("date").alias("event_date"))
 
+        # Each target gets its new rows already corrected: the fix never re-sums,
+        # so this equals fixing after the insert, and the rewrite that follows
+        # touches only older partitions that still hold the wrong ID.
         fact_rows = facts.fact_refresh_batch(staging, run.run_time, run.dag_id, run.dag_run_id)
+        fact_rows = fact_rows.withColumn("edi_order_number", remap_value("edi_order_number", remap.old,
+                                                                         remap.new).cast("bigint"))
         wh.fact.replace_dates(fact_rows, dates, "date")
         wh.fact.rewrite_where(F.col("edi_order_number") == remap.old,
                               lambda df: df.withColumn("edi_order_number",
@@ -80,12 +90,12 @@ def refresh_run(spark: SparkSession, wh: Warehouse, staging: DataFrame, market_c
                                                                    remap.new).cast("bigint")))
         report.append(("fact", staging.count()))
 
-        li = totals.line_item_daily_rows(staging, partner).persist()
+        li = _fixed_string_id(totals.line_item_daily_rows(staging, partner), remap).persist()
         wh.line_item_daily.replace_dates(li, event_dates, "event_date", {"partner": partner})
         _fix_string_id(wh.line_item_daily, partner, remap)
         report.append(("line_item_daily", li.count()))
 
-        dma = totals.dma_daily_rows(staging, market_codes, partner).persist()
+        dma = _fixed_string_id(totals.dma_daily_rows(staging, market_codes, partner), remap).persist()
         wh.dma_daily.replace_dates(dma, event_dates, "event_date", {"partner": partner})
         _fix_string_id(wh.dma_daily, partner, remap)
         report.append(("dma_daily", dma.count()))

@@ -148,7 +148,11 @@ class PartitionedTable:
             eq = stored[c].eqNullSafe(hit[f"_hit_{c}"])
             cond = eq if cond is None else cond & eq
         # The partition list is bounded by the table's partitions; broadcast after a size check.
-        affected = stored.join(sized_broadcast(hit), cond, "left_semi")
+        side = sized_broadcast(hit)
+        if side.isEmpty():
+            # Nothing to correct (the usual case once new rows arrive corrected).
+            return
+        affected = stored.join(side, cond, "left_semi")
         fixed = update(affected)
         fixed = fixed.checkpoint(eager=True)
         self.overwrite_partitions(fixed)
