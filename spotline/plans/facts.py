@@ -118,7 +118,17 @@ def line_item_fact_refresh(order_lines: DataFrame, run_time: datetime, dag_id: s
     item); NULLs form groups, unkeyed groups stay.
     """
     owned = current_rows(order_lines, order_cols=("file_name",), keep_null_dates=True)
-    sums = (owned.groupBy("file_name", "advertiser", "date", "insertion_order", "edi_order_number")
+    return line_item_fact_rows(owned, run_time, dag_id, dag_run_id)
+
+
+def line_item_fact_rows(rows: DataFrame, run_time: datetime, dag_id: str | None,
+                        dag_run_id: str | None) -> DataFrame:
+    """Rows of the second feed summed per file, advertiser, date, insertion order and line item, with lineage.
+
+    Applied to one delivery this is what the delivery writes into the
+    line-item fact; NULL keys form their own groups.
+    """
+    sums = (rows.groupBy("file_name", "advertiser", "date", "insertion_order", "edi_order_number")
             .agg(F.sum("impressions").alias("impressions")))
     return sums.select("advertiser", "date", "insertion_order", "edi_order_number",
                        F.col("impressions").cast("bigint"),
