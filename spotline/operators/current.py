@@ -27,6 +27,7 @@ def date_owners(rows: DataFrame, order_cols: tuple[str, ...] = ("insertion_datet
     order = F.struct(*[F.col(c) for c in order_cols])
     return per_file.groupBy(date_col).agg(F.max_by(F.col(file_col), order).alias(file_col))
 
+
 def current_rows(rows: DataFrame, order_cols: tuple[str, ...] = ("insertion_datetime", "file_name"),
                  date_col: str = "date", file_col: str = "file_name",
                  keep_null_dates: bool = False) -> DataFrame:
