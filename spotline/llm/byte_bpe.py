@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                  r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,7 +35,7 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._apart: dict[int, bool] = {}  # by both tokens in one number
         self._whole: dict[int, bool] = {}
 
     def _merged(self, raw: bytes) -> list[int]:
@@ -53,7 +53,7 @@ class PrefixEncoder:
             if token not in self._whole:
                 self._whole[token] = self._merged(self.tokens[token]) == [token]
             return self._whole[token]
-        pair = (before, token)
+        pair = before << 32 | token
         ok = self._apart.get(pair)
         if ok is None:
             if len(self._apart) >= 4 * CACHED_PIECES:

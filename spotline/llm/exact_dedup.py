@@ -13,6 +13,9 @@ from .scratch import stored
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
+#: Distinct text that a task holds before it passes it on.
+LOCAL_BYTES = 16 << 20
+
 _PRINTS = "id bigint, length bigint, bytes bigint, digest binary"
 _COPIES = "bucket int, digest binary, content binary, copies bigint, length bigint, keep_id bigint"
 _CLASSES = "digest binary, group_size bigint, keep_id bigint"
@@ -74,25 +77,33 @@ def _fingerprints(batches):
 
 
 def _local_copies(starts: np.ndarray):
-    """Join the copies within each batch, so that a group of any size sends few texts to its bucket."""
+    """Join the copies that a task reads, so that a group of any size sends few texts to its bucket."""
+    def joined(table, rows):
+        keys = np.array([int.from_bytes(r[0][:8], "big") for r in rows], np.uint64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.searchsorted(starts, keys, "right") - 1, pa.int32()),
+             pa.array([r[0] for r in rows], pa.binary()), pa.array(table.contents, pa.binary()),
+             pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2][0] for r in rows], pa.int64()),
+             pa.array([r[2][1] for r in rows], pa.int64())],
+            ["bucket", "digest", "content", "copies", "length", "keep_id"])
+
     def run(batches):
+        table, rows, held = ContentTable(), [], 0
         for batch in batches:
-            table, rows = ContentTable(), []
             for i, n, content in _texts(batch):
                 digest = hashlib.sha256(content).digest()
                 e = table.entry(int.from_bytes(digest[:8], "big"), content)
                 if e == len(rows):
                     rows.append([digest, 1, (n, i)])
+                    held += len(content)
                 else:
                     rows[e][1] += 1
                     rows[e][2] = _better(rows[e][2], (n, i))
-            keys = np.array([int.from_bytes(r[0][:8], "big") for r in rows], np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.searchsorted(starts, keys, "right") - 1, pa.int32()),
-                 pa.array([r[0] for r in rows], pa.binary()), pa.array(table.contents, pa.binary()),
-                 pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2][0] for r in rows], pa.int64()),
-                 pa.array([r[2][1] for r in rows], pa.int64())],
-                ["bucket", "digest", "content", "copies", "length", "keep_id"])
+            if held >= LOCAL_BYTES:
+                yield joined(table, rows)
+                table, rows, held = ContentTable(), [], 0
+        if rows:
+            yield joined(table, rows)
     return run
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, functions as F, Window as W
 from .components import connected_components
 from .scratch import stored
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
+COUNTED_AT_ONCE = 1 << 21
 FREQUENT = 1 << 18
 FILTER_BITS = 24
 
@@ -55,12 +56,21 @@ def shingles(text: str | None, width: int, hashes: dict) -> np.ndarray:
 
 def _frequent(width: int):
     def run(batches):
-        hashes = _WordHashes()
+        hashes, sets, size = _WordHashes(), [], 0
+
+        def recurring():
+            found, n = np.unique(np.concatenate(sets), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(found[n > 1]), pa.array(n[n > 1], pa.int64())], ["token", "n"])
+
         for batch in batches:
-            sets = [shingles(t, width, hashes) for t in batch.column("text").to_pylist()]
-            found, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0), np.empty(0))
-            yield pa.RecordBatch.from_arrays([pa.array(found[n > 1], pa.int64()), pa.array(n[n > 1], pa.int64())],
-                                             ["token", "n"])
+            for text in batch.column("text"):
+                sets.append(shingles(text.as_py(), width, hashes))
+                size += len(sets[-1])
+                if size >= COUNTED_AT_ONCE:
+                    yield recurring()
+                    sets, size = [], 0
+        if sets:
+            yield recurring()
     return run
 
 
@@ -68,7 +78,7 @@ def frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """Up to 2^18 shingles that recur most, least frequent first.
 
     They go last in the global order.  Any order gives right results, so it
-    does no harm that shingles seen once in each batch are not counted.
+    does no harm that shingles are not counted where one task sees them once.
     """
     counts = texts.select("text").mapInArrow(_frequent(width), "token bigint, n bigint")
     top = (counts.groupBy("token").agg(F.sum("n").alias("n")).where("n > 3")

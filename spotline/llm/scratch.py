@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ..session import fresh_location
+from ..session import conf_override, fresh_location
+
+#: Rows that Spark hands to Python at once; texts are long, and two tasks or more share an executor.
+BATCH_ROWS = 1000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -16,5 +19,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_location(spark, name)
-    df.write.parquet(path)
+    with conf_override(spark, spark__sql__execution__arrow__maxRecordsPerBatch=str(BATCH_ROWS)):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
