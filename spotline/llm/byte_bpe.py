@@ -117,13 +117,16 @@ def encode_text(docs: DataFrame, rank_file: str, text_col: str = "text", ids_col
 
     Each match of ``pattern`` is encoded separately, without special tokens.
     A column named like ``ids_col`` is replaced.  The ranks, whose size is the
-    vocabulary's, are read on the driver and sent to the tasks.
+    vocabulary's, are read on the driver and sent to the tasks.  A Python worker
+    keeps its encoder, whose caches are bounded, for its next tasks.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(rank_file)})
     pattern = _unicode_space(pattern)
 
     def run(batches):
-        split, piece = regex.compile(pattern).findall, _Pieces(PrefixEncoder(ranks.value)).__getitem__
+        if "pieces" not in shared.value:
+            shared.value["pieces"] = _Pieces(PrefixEncoder(shared.value["ranks"]))
+        split, piece = regex.compile(pattern).findall, shared.value["pieces"].__getitem__
         for batch in batches:
             packed = [b"".join(map(piece, split(t.as_py() or ""))) for t in batch.column("_text")]
             ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import (byte_bpe, exact_dedup, html_text, line_templates, ngram_join, source_mixing, substring_dedup, toxicity,
                url_rules, vector_search)
+from .scratch import stored
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -79,7 +80,7 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and the decoded bytes of every document."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return token_digests(byte_bpe.encode_text(docs, rank_file()).drop("text"))
+    return token_digests(stored(byte_bpe.encode_text(docs, rank_file()).drop("text"), "token-ids"))
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:
