@@ -253,8 +253,9 @@ def network_daily(spark: SparkSession, tables_dir: str, partner: str = PARTNER)
                          rows.select("event_date"), partner)
 
 
-def fact_append(spark: SparkSession, tables_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    table = PartitionedTable(spark, "fact", FACT_SCHEMA, ())
+def fact_append(spark: SparkSession, tables_dir: str, run_time: datetime = DEFAULT_RUN_TIME,
+                table: PartitionedTable | None = None) -> DataFrame:
+    table = table or PartitionedTable(spark, "fact", FACT_SCHEMA, ())
     table.append(facts.fact_append(_spot(spark, tables_dir), run_time))
     release_sides()
     return table.read()
@@ -285,15 +286,15 @@ def fact_refresh_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
-def unkeyed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = PartitionedTable(spark, "unkeyed_log", facts.UNKEYED_LOG_SCHEMA, ())
+def unkeyed_log(spark: SparkSession, tables_dir: str, log: PartitionedTable | None = None) -> DataFrame:
+    log = log or PartitionedTable(spark, "unkeyed_log", facts.UNKEYED_LOG_SCHEMA, ())
     log.append(facts.unkeyed_log(_spot(spark, tables_dir), src.load_runs(spark, tables_dir)))
     release_sides()
     return log.read()
 
 
-def unkeyed_log_scan_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = PartitionedTable(spark, "unkeyed_log", facts.UNKEYED_LOG_SCHEMA, ())
+def unkeyed_log_scan_time(spark: SparkSession, tables_dir: str, log: PartitionedTable | None = None) -> DataFrame:
+    log = log or PartitionedTable(spark, "unkeyed_log", facts.UNKEYED_LOG_SCHEMA, ())
     log.append(facts.unkeyed_log_scan_time(_spot(spark, tables_dir)))
     release_sides()
     return log.read()

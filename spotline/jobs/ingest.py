@@ -91,22 +91,18 @@ def daily_load(spark: SparkSession, drop_folder: str, path: str, run_time: datet
     """Strict stage of ``path``, then append staging to the fact with load time ``run_time``.
 
     Returns the rows this run appended.  When staging fails nothing is
-    appended; the whole job is tried ``1 + retries`` times before the error
-    is raised.
+    appended; after any failure of either step the whole job is tried again,
+    ``1 + retries`` times in all, before the error is raised.
     """
     staging = staging or strict_staging_table(spark)
     fact = fact or fact_table(spark)
-    attempt = 0
-    while True:
+    for attempt in range(retries + 1):
         try:
             staged = stage_strict_csv(spark, drop_folder, path, staging)
-            break
-        except csv_feed.StrictLoadError:
-            if attempt >= retries:
+            appended = facts.fact_append(staged, run_time).checkpoint(eager=True)
+            fact.append(appended)  # the last step, and a failed append leaves no rows
+            return appended
+        except Exception:
+            if attempt == retries:
                 raise
-            attempt += 1
-            if retry_delay_s:
-                time.sleep(retry_delay_s)
-    appended = facts.fact_append(staged, run_time).checkpoint(eager=True)
-    fact.append(appended)
-    return appended
+            time.sleep(retry_delay_s)

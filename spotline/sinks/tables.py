@@ -38,7 +38,8 @@ class PartitionedTable:
 
     ``schema`` lists the data columns in their logical order; the stored table
     keeps partition columns last (Spark's layout), and every write reorders
-    and casts to the stored order before binding by position.
+    and casts to the stored order before binding by position.  A ``location``
+    that holds such a table already is opened with all its partitions.
     """
 
     def __init__(self, spark: SparkSession, name: str, schema: T.StructType,
@@ -53,6 +54,10 @@ class PartitionedTable:
         spec = f" PARTITIONED BY ({parts})" if parts else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet{spec} "
                   f"LOCATION '{self.location}'")
+        if location and parts:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(location)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(folder)
+            spark.catalog.recoverPartitions(self.name)
         self._types = {f.name: f.dataType for f in schema.fields}
 
     # -- reading -------------------------------------------------------------

@@ -32,11 +32,11 @@ from ..schemas import DATE_COLUMNS, FEED_COLUMNS, FEED_TYPES, INTEGER_COLUMNS
 DEFAULT_PREFIX = "preprocessing/"
 CSV_PATH_PATTERN = r".*\.csv"
 
-# One CSV field: a quoted field ("" is an escaped quote) or an unquoted run
-# without commas, starting at the beginning of the record or after a comma.
-_FIELD = r'(?:^|(?<=,))("(?:[^"]++|"")*+"|[^,]*)'
-_INTEGER = r"^[+-]?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# One CSV field, at the beginning of the record or after a comma: it ends at the
+# next comma outside double quotes, wherever in the field the quotes stand.
+_FIELD = r'(?:^|(?<=,))((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 class StrictLoadError(RuntimeError):

@@ -15,7 +15,7 @@ from spotline.schemas import FEED_COLUMNS
 from spotline.sources import csv_feed
 
 INT_COLS = {"dma_code", "edi_order_number", "impressions"}
-INT_RE = re.compile(r"^[+-]?[0-9]+$")
+INT_RE = re.compile(r"^[+-]?[0-9]+\Z")
 DATE_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
 
