@@ -43,11 +43,12 @@ def balance_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, their number, and whether they decode to the text's bytes."""
     digest = F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256)
-    encoded = stored(byte_bpe.encode_text(docs, queries.rank_file())
-                     .select("doc_id", "lang", "source", "ids", digest.alias("text_sha256")), "token-ids")
+    texts = docs.select("doc_id", "lang", "source", "text", digest.alias("text_sha256"))
+    encoded = stored(byte_bpe.encode_text(texts, queries.rank_file()), "token-ids")
     whole = F.sha2("decoded", 256) == F.col("text_sha256")
-    return byte_bpe.decode_ids(encoded, queries.rank_file()).select(
-        "doc_id", "lang", "source", "ids", F.size("ids").cast("bigint").alias("n_tokens"), whole.alias("round_trip"))
+    return stored(byte_bpe.decode_ids(encoded, queries.rank_file()).select(
+        "doc_id", "lang", "source", "ids", F.size("ids").cast("bigint").alias("n_tokens"), whole.alias("round_trip")),
+        "checked-token-ids")
 
 
 STAGES = [

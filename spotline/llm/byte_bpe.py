@@ -113,7 +113,7 @@ def _unicode_space(pattern: str) -> str:
 
 def encode_text(docs: DataFrame, rank_file: str, text_col: str = "text", ids_col: str = "ids",
                 pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Add ``ids_col``, the token ids of each whole text; a null text counts as empty.
+    """Replace ``text_col`` by ``ids_col``, the token ids of the whole text; a null text counts as empty.
 
     Each match of ``pattern`` is encoded separately, without special tokens.
     A column named like ``ids_col`` is replaced.  The ranks, whose size is the
@@ -128,14 +128,14 @@ def encode_text(docs: DataFrame, rank_file: str, text_col: str = "text", ids_col
             shared.value["pieces"] = _Pieces(PrefixEncoder(shared.value["ranks"]))
         split, piece = regex.compile(pattern).findall, shared.value["pieces"].__getitem__
         for batch in batches:
-            packed = [b"".join(map(piece, split(t.as_py() or ""))) for t in batch.column("_text")]
+            packed = [b"".join(map(piece, split(t.as_py() or ""))) for t in batch.columns[-1]]
             ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], ids_col])
 
-    rest = docs.drop(ids_col)
+    rest = docs.drop(text_col, ids_col)
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), f"`{ids_col}` array<int>"])
-    return rest.withColumn("_text", docs[text_col]).mapInArrow(run, schema)
+    return docs.select(*rest.columns, text_col).mapInArrow(run, schema)
 
 
 def decode_ids(docs: DataFrame, rank_file: str, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:

@@ -218,7 +218,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel | None = None, html_col
 
     def run(batches):
         for batch in batches:
-            text = [main_text(h.as_py(), model) for h in batch.column("_html")]
+            text = [main_text(h.as_py(), model) for h in batch.columns[-1]]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(text, pa.string())],
                                              [*batch.schema.names[:-1], text_col])
 

@@ -64,7 +64,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability and decision for low quality and toxicity of every document."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     chain = toxicity.fit_on_labels(docs, _table(spark, tables_dir, "labels"))
-    return toxicity.classify(docs, chain).drop("text")
+    return stored(toxicity.classify(docs, chain).drop("text"), "toxicity")
 
 
 def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and the decoded bytes of every document."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return token_digests(stored(byte_bpe.encode_text(docs, rank_file()).drop("text"), "token-ids"))
+    return stored(token_digests(stored(byte_bpe.encode_text(docs, rank_file()), "token-ids")), "token-digests")
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:

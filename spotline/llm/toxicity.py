@@ -182,14 +182,14 @@ def classify(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFrame
 
     def run(batches):
         for batch in batches:
-            texts, out = batch.column("_text"), np.empty((batch.num_rows, len(ps)))
+            texts, out = batch.columns[-1], np.empty((batch.num_rows, len(ps)))
             for at in range(0, batch.num_rows, 1000):
                 out[at:at + 1000] = chain.probabilities(texts.slice(at, 1000).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, out.T.copy())],
                                              [*batch.schema.names[:-1], *ps])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), *(f"`{p}` double" for p in ps)])
-    scored = rest.withColumn("_text", docs[text_col]).mapInArrow(run, schema)
+    scored = rest.select("*", F.col(text_col).alias("_text")).mapInArrow(run, schema)
     return scored.withColumns({f"is_{c}": F.col(p) > t for c, p, t in zip(chain.categories, ps, chain.thresholds)})
 
 
