@@ -22,7 +22,7 @@ from .components import connected_components
 from .scratch import stored
 
 CACHED_WORDS = 100_000
-COUNTED_AT_ONCE = 1 << 21
+COUNTED_AT_ONCE = 1 << 20
 FREQUENT = 1 << 18
 FILTER_BITS = 24
 
@@ -97,7 +97,7 @@ def _prefixes(width: int, percent: int, frequent):
                 tokens = shingles(text, width, hashes)
                 n = len(tokens)
                 if n == 0:
-                    rows.append((0, None, None, []))
+                    rows.append((0, None, None, 0, []))
                     continue
                 at = np.searchsorted(ordered, tokens)
                 at[at == len(ordered)] = 0
@@ -107,11 +107,13 @@ def _prefixes(width: int, percent: int, frequent):
                 if len(prefix) < size:
                     prefix = np.concatenate([prefix, last[np.sort(order[at[common]])][:size - len(prefix)]])
                 group = xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=n) - (1 << 63)
-                rows.append((n, group, xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63), prefix))
-            n, group, same, prefix = zip(*rows) if rows else ((), (), (), ())
+                rows.append((n, group, xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63), n - int(common.sum()),
+                             prefix))
+            n, group, same, rare, prefix = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(n, pa.int64()), pa.array(group, pa.int64()), pa.array(same, pa.int64()),
-                 pa.array(prefix, pa.list_(pa.int64()))], ["id", "n", "grp", "same", "prefix"])
+                 pa.array(rare, pa.int64()), pa.array(prefix, pa.list_(pa.int64()))],
+                ["id", "n", "grp", "same", "rare", "prefix"])
     return run
 
 
@@ -160,14 +162,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     frequent = texts.sparkSession.sparkContext.broadcast(frequent_shingles(texts, width))
     rows = stored(texts.mapInArrow(_prefixes(width, percent, frequent),
-                                   "id bigint, n bigint, grp bigint, same bigint, prefix array<bigint>"), "prefixes")
+                                   "id bigint, n bigint, grp bigint, same bigint, rare bigint, prefix array<bigint>"), "prefixes")
 
     # Documents with equal sets are one node, named by the smallest id.
     nodes = stored(rows.where("n > 0 and id is not null").groupBy("same", "grp", "n").agg(F.min("id").alias("node")),
                    "nodes")
-    groups = (rows.where("n > 0 and id is not null").groupBy("grp", "n").agg(F.first("prefix").alias("prefix"))
-              .select("grp", F.explode("prefix").alias("token")))
-    by_token = W.partitionBy("token").orderBy("grp")
+    groups = (rows.where("n > 0 and id is not null").groupBy("grp", "n")
+              .agg(F.first("prefix").alias("prefix"), F.min("rare").alias("rare"))
+              .select("grp", "rare", F.explode("prefix").alias("token")))
+    # Of many near copies, the one with the fewest shingles of its own is the likeliest to be close to all others.
+    by_token = W.partitionBy("token").orderBy("rare", "grp")
     shared = stored(groups.select("token", "grp", F.first("grp").over(by_token).alias("centre"),
                                   F.lead("grp").over(by_token).alias("next"))
                     .where("grp <> centre or next is not null").select("token", "grp", "centre"), "shared-shingles")
