@@ -198,22 +198,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     usual = (spread.groupBy("token", "component").agg(F.count("*").alias("k")).groupBy("token")
              .agg(F.max_by("component", F.struct("k", "component")).alias("usual"), F.count("*").alias("parts"))
              .where("parts > 1").select("token", "usual"))
-    mixed = stored(spread.join(usual, "token"), "mixed-shingles")
+    held = F.count("*").over(W.partitionBy("grp", "component")).alias("held")
+    mixed = stored(spread.join(usual, "token").select("*", held), "mixed-shingles")
     x = mixed.where("component <> usual").select("token", F.col("grp").alias("grp_a"), F.col("component").alias("part_a"),
-                                                 F.col("n").alias("n_a"))
+                                                 F.col("n").alias("n_a"), F.col("held").alias("held_a"))
     y = mixed.select("token", F.col("grp").alias("grp_b"), F.col("component").alias("part_b"), F.col("n").alias("n_b"),
-                     (F.col("component") == F.col("usual")).alias("usual_b"))
+                     F.col("held").alias("held_b"), (F.col("component") == F.col("usual")).alias("usual_b"))
+    # Shared shingles beyond the prefixes lie in the rest of one set.
+    rest = F.greatest("n_a", "n_b") * percent / 100
+    reach = lambda common: (100 + percent) * (common + rest) >= percent * (F.col("n_a") + F.col("n_b"))
     close = x.join(y, "token").where(
         (F.col("part_a") != F.col("part_b")) & (F.col("usual_b") | (F.col("part_a") < F.col("part_b")))
-        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        & reach(F.least("held_a", "held_b")))
     turned = F.col("part_a") > F.col("part_b")
     sides = [F.when(turned, F.col(f"{c}_b")).otherwise(F.col(f"{c}_a")).alias(f"{c}_a") for c in ("grp", "part", "n")]
     sides += [F.when(turned, F.col(f"{c}_a")).otherwise(F.col(f"{c}_b")).alias(f"{c}_b") for c in ("grp", "part", "n")]
-    rest = F.greatest("n_a", "n_b") * percent / 100
     pairs = (close.select(*sides).groupBy("grp_a", "part_a", "n_a", "grp_b", "part_b", "n_b")
-             .agg(F.count("*").alias("common"))
-             # Shared shingles beyond the prefixes lie in the rest of one set.
-             .where((100 + percent) * (F.col("common") + rest) >= percent * (F.col("n_a") + F.col("n_b"))))
+             .agg(F.count("*").alias("common")).where(reach(F.col("common"))))
     member = lambda s: placed.select(F.col("grp").alias(f"grp_{s}"), F.col("component").alias(f"part_{s}"),
                                      F.col("node").alias(s))
     pairs = stored(pairs.join(member("a"), ["grp_a", "part_a"]).join(member("b"), ["grp_b", "part_b"]).select("a", "b"),
