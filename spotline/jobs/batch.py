@@ -267,7 +267,7 @@ def fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     # order does not matter); the rewrite then covers only older partitions.
     fixed = facts.fact_refresh(spot, lr, remap=True)
     table = PartitionedTable(spark, "fact", FACT_SCHEMA, ("date",))
-    table.replace_dates(fixed, fixed.select("date"), "date")
+    table.replace_dates(fixed, None, "date")
     # The ID correction rewrites only the date partitions that still hold the wrong ID.
     table.rewrite_where(F.col("edi_order_number") == WRONG_LINE_ITEM,
                         lambda df: df.withColumn("edi_order_number",
@@ -281,7 +281,7 @@ def fact_refresh_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame:
     spot = _spot(spark, tables_dir)
     rows = facts.fact_refresh_passthrough(spot)
     table = PartitionedTable(spark, "staged_fact", STAGING_SCHEMA, ("date",))
-    table.replace_dates(rows, spot.select("date"), "date")
+    table.replace_dates(rows, None, "date")
     release_sides()
     return table.read()
 
@@ -305,7 +305,7 @@ def line_item_fact_refresh(spark: SparkSession, tables_dir: str, run_time: datet
     lines = src.order_line_impressions(spark, tables_dir)
     rows = facts.line_item_fact_refresh(lines, run_time, dag_id, dag_run_id)
     table = PartitionedTable(spark, "line_item_fact", facts.LINE_ITEM_FACT_SCHEMA, ("date",))
-    table.replace_dates(rows, lines.select("date"), "date")
+    table.replace_dates(rows, None, "date")
     release_sides()
     return table.read()
 
@@ -331,7 +331,7 @@ def daily_refresh_run(spark: SparkSession, tables_dir: str, partner: str = PARTN
     earlier = spot.where(F.col("file_name") != last["file_name"])
     wh = Warehouse.create(spark)
     seeded = facts.fact_refresh(earlier, lr, remap=False)
-    wh.fact.replace_dates(seeded, seeded.select("date"), "date")
+    wh.fact.replace_dates(seeded, None, "date")
     for table, rows in ((wh.line_item_daily, totals.line_item_daily_remapped(earlier, partner)),
                         (wh.dma_daily, totals.dma_daily_remapped(earlier, src.market_codes(spark, tables_dir),
                                                                  partner)),

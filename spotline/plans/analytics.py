@@ -93,8 +93,13 @@ def insertion_order_totals(spot: DataFrame) -> DataFrame:
 
 
 def line_item_summary(spot: DataFrame) -> DataFrame:
-    """Per line item: delivery span, active days, markets, networks and impressions."""
-    return (_keyed_current(spot).groupBy("edi_order_number")
+    """Per line item: delivery span, active days, markets, networks and impressions.
+
+    Rows are summed per day, market and network first, as each distinct count multiplies what it reads.
+    """
+    sums = (_keyed_current(spot).groupBy("edi_order_number", "date", "dma_code", "network")
+            .agg(F.sum("impressions").alias("impressions")))
+    return (sums.groupBy("edi_order_number")
             .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
                  F.countDistinct("date").alias("active_days"),
                  F.countDistinct("dma_code").alias("markets"),

@@ -105,7 +105,7 @@ class PartitionedTable:
             pspec = ", ".join(f"`{c}`={_sql_literal(spec[c], self._types[c])}" for c in self.partition_cols)
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({pspec}) SELECT {empty} WHERE false")
 
-    def replace_dates(self, rows: DataFrame, dates: DataFrame, date_col: str,
+    def replace_dates(self, rows: DataFrame, dates: DataFrame | None, date_col: str,
                       scope: dict | None = None, write_undated=None) -> None:
         """Replace, within ``scope`` (fixed partition values such as a partner), every
         partition whose date is in ``dates`` with ``rows``.
@@ -115,8 +115,16 @@ class PartitionedTable:
         NULL, so they are never deleted); dates with no new rows are emptied.
         Only the distinct date list reaches the driver.  ``write_undated``
         replaces the plain append of NULL-date rows (a stream keys them by
-        micro-batch so a retry is idempotent).
+        micro-batch so a retry is idempotent).  Without ``dates``, those of
+        ``rows`` count; none is emptied then, and the rows are written without
+        being cached.
         """
+        if dates is None:
+            self.overwrite_partitions(rows.where(F.col(date_col).isNotNull()))
+            undated = rows.where(F.col(date_col).isNull())
+            if not undated.isEmpty():
+                (write_undated or self.append)(undated)
+            return
         scope = dict(scope or {})
         rows = rows.persist()
         try:
