@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                  r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-CACHED_PIECES = 100_000
+CACHED_PIECES = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -56,7 +56,7 @@ class PrefixEncoder:
         pair = before << 32 | token
         ok = self._apart.get(pair)
         if ok is None:
-            if len(self._apart) >= 4 * CACHED_PIECES:
+            if len(self._apart) >= 2 * CACHED_PIECES:
                 self._apart.clear()
             ok = self._apart[pair] = self._merged(self.tokens[before] + self.tokens[token]) == [before, token]
         return ok
