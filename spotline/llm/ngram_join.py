@@ -8,7 +8,9 @@ form a group, and candidates are found between groups.
 What is asked for is which documents hang together, so pairs inside a large
 group of near copies need not all be made.  A first round verifies one likely
 partner for each set.  The second, exact round makes the remaining candidates:
-only those between sets that the first round left in different components.
+only those between sets that the first round left in different components.  Near
+copies share most prefixes, so sets compared with the same partner are matched by
+what sets them apart from it.
 """
 
 from __future__ import annotations
@@ -117,13 +119,13 @@ def _prefixes(width: int, percent: int, frequent):
     return run
 
 
-def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Of the ``pairs`` (a, b) of ids, those whose whole shingle sets reach the threshold.
+def _compared(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """The ``pairs`` (a, b) of ids with their whole shingle sets: tokens_a, tokens_b and the number ``common`` to both.
 
     A bit array of fixed size holds the ids that occur, so that only their
     shingles are shuffled; other ids that share a bit drop out in the join.
     """
-    pairs = stored(pairs.select("a", "b").distinct().withColumn("pair", F.xxhash64("a", "b")), "pairs")
+    pairs = stored(pairs.select("a", "b").distinct(), "pairs")
     ends = pairs.select(F.col("a").alias("id"), "a", "b").unionByName(pairs.select(F.col("b").alias("id"), "a", "b"))
     bit = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_BITS)).cast("int")
     words = (ends.select(bit.alias("bit")).groupBy(F.shiftright("bit", 3).alias("at"))
@@ -144,8 +146,41 @@ def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
     sets = texts.where("id is not null").select("id", "text", bit.alias("bit")).mapInArrow(run, "id bigint, tokens array<bigint>")
     both = (sets.join(ends, "id").groupBy("a", "b")
             .agg(F.min_by("tokens", "id").alias("x"), F.max_by("tokens", "id").alias("y")))
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    return both.select("a", "b", F.when(F.col("a") < F.col("b"), F.col("x")).otherwise(F.col("y")).alias("tokens_a"),
+                       F.when(F.col("a") < F.col("b"), F.col("y")).otherwise(F.col("x")).alias("tokens_b"),
+                       F.size(F.array_intersect("x", "y")).alias("common"))
+
+
+def _reaches(percent: int, n_a, n_b, common):
+    """Whether the Jaccard coefficient of two sets is at least ``percent`` hundredths."""
+    return 100 * common >= percent * (n_a + n_b - common)
+
+
+def _pairs_around_centres(spokes: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (a, b) of sets that were compared with the same centre and do not both link with it.
+
+    ``spokes`` holds node, cluster (the centre), n and n_c (sizes of both sets),
+    linked, and diff, the shingles that only one of the two sets has.  The sets
+    x and y differ in as many shingles as their diffs do.  That bounds from
+    below how many shingles the diffs of a linked pair share, and as edits are
+    mostly a text's own, few other pairs share any.  The first bound holds for
+    x when y does not link with the centre; the second for such a y when x does.
+    """
+    mixed = spokes.where("not linked").select("cluster").distinct()
+    parts = spokes.join(mixed, "cluster", "left_semi").select(
+        "cluster", "node", "n", "n_c", "linked", F.size("diff").alias("d"), F.explode("diff").alias("token"))
+    often = parts.groupBy("cluster", "token").agg(F.count("*").alias("held")).where("held > 1")
+    place = F.row_number().over(W.partitionBy("cluster", "node").orderBy(F.desc("held"), "token"))
+    t, rest = 100 + percent, 100 - percent
+    kept = stored(parts.join(often, ["cluster", "token"]).withColumn("place", place).select(
+        "cluster", "token", "node", "linked",
+        (2 * t * F.col("place") > t * F.col("d") + rest * (F.col("n_c") - F.col("n"))).alias("first"),
+        (~F.col("linked") & (2 * t * F.col("place") >= t * F.col("d") - rest * (F.col("n_c") + F.col("n")) + 2 * percent))
+        .alias("second")).where("first or second"), "differences")
+    x = kept.where("first").select("cluster", "token", F.col("node").alias("a"), "linked")
+    y = kept.where("not linked").select("cluster", "token", F.col("node").alias("b"), "first", "second")
+    return x.join(y, ["cluster", "token"]).where(
+        (F.col("linked") & F.col("second")) | (~F.col("linked") & F.col("first") & (F.col("a") < F.col("b")))).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -176,51 +211,63 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                   F.lead("grp").over(by_token).alias("next"))
                     .where("grp <> centre or next is not null").select("token", "grp", "centre"), "shared-shingles")
 
-    # First round: each group's likeliest partner, and within a group its first node.
+    # First round: compare each node with the first node of its group's likeliest partner, or else of its own group.
     leaders = stored(nodes.groupBy("grp").agg(F.min("node").alias("leader"), F.first("n").alias("n")), "leaders")
     partner = (shared.where("grp <> centre").groupBy("grp", "centre").agg(F.count("*").alias("common"))
                .groupBy("grp").agg(F.max_by("centre", "common").alias("centre"), F.max("common").alias("common")))
     centre = leaders.select(F.col("grp").alias("centre"), F.col("leader").alias("b"), F.col("n").alias("n_b"))
     between = (partner.join(leaders, "grp").join(centre, "centre")
                .where((100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
-                      & (100 * F.col("common") >= (100 - percent) * F.col("n") / 4))
-               .select(F.col("leader").alias("a"), "b"))
-    within = nodes.join(leaders.select("grp", "leader"), "grp").where("node <> leader").select(
-        F.col("node").alias("a"), F.col("leader").alias("b"))
-    links = stored(_similar(texts, between.unionByName(within), width, percent), "links")
-    found = connected_components(links)
-
-    # Second round: every other pair of nodes that share a prefix shingle and are not yet in one component.
-    placed = stored(nodes.join(found, "node", "left").select(
-        "grp", "n", "node", F.coalesce("component", "node").alias("component")), "placed")
-    parts = placed.groupBy("grp", "n", "component").agg(F.count("*").alias("nodes"))
-    spread = stored(shared.select("token", "grp").join(parts, "grp"), "spread")
-    usual = (spread.groupBy("token", "component").agg(F.count("*").alias("k")).groupBy("token")
-             .agg(F.max_by("component", F.struct("k", "component")).alias("usual"), F.count("*").alias("parts"))
-             .where("parts > 1").select("token", "usual"))
-    held = F.count("*").over(W.partitionBy("grp", "component")).alias("held")
-    mixed = stored(spread.join(usual, "token").select("*", held), "mixed-shingles")
-    x = mixed.where("component <> usual").select("token", F.col("grp").alias("grp_a"), F.col("component").alias("part_a"),
-                                                 F.col("n").alias("n_a"), F.col("held").alias("held_a"))
-    y = mixed.select("token", F.col("grp").alias("grp_b"), F.col("component").alias("part_b"), F.col("n").alias("n_b"),
-                     F.col("held").alias("held_b"), (F.col("component") == F.col("usual")).alias("usual_b"))
+                      & (100 * F.col("common") >= (100 - percent) * F.col("n") / 4)).select("grp", "b"))
+    tried = (nodes.join(leaders.select("grp", "leader"), "grp").join(between, "grp", "left")
+             .select(F.col("node").alias("a"), F.coalesce("b", "leader").alias("b")).where("a <> b"))
+    n_a, n_b, common = F.size("tokens_a"), F.size("tokens_b"), F.col("common")
+    # Two sets that link with the same third one have a coefficient of at least 2 * percent - 100 hundredths.
+    spokes = stored(_compared(texts, tried, width).where(_reaches(2 * percent - 100, n_a, n_b, common)).select(
+        F.col("a").alias("node"), F.col("b").alias("cluster"), n_a.alias("n"), n_b.alias("n_c"),
+        _reaches(percent, n_a, n_b, common).alias("linked"),
+        F.concat(F.array_except("tokens_a", "tokens_b"), F.array_except("tokens_b", "tokens_a")).alias("diff")), "spokes")
+    found = connected_components(spokes.where("linked").select(F.col("node").alias("a"), F.col("cluster").alias("b")))
+
+    # Second round: pairs of nodes in different components, either around the same centre or with a prefix shingle in common.
+    around = spokes.groupBy("node").agg(F.min("cluster").alias("cluster"))
+    placed = stored(nodes.join(found, "node", "left").join(around, "node", "left").select(
+        "grp", "n", "node", F.coalesce("component", "node").alias("component"),
+        F.coalesce("cluster", "node").alias("cluster")), "placed")
+    part = ["grp", "component", "cluster", "n"]
+    spread = stored(shared.select("token", "grp").join(placed.select(part).distinct(), "grp"), "spread")
+    usual = (spread.groupBy("token", "component", "cluster").agg(F.count("*").alias("k")).groupBy("token")
+             .agg(F.max_by(F.struct("component", "cluster"), F.struct("k", "component", "cluster")).alias("usual"),
+                  (F.min("component") < F.max("component")).alias("parts"), (F.min("cluster") < F.max("cluster")).alias("centres"))
+             .where("parts and centres").select("token", "usual"))
+    mixed = stored(spread.join(usual, "token").select(
+        "token", *part, F.count("*").over(W.partitionBy(part)).alias("held"),
+        (F.col("component") == F.col("usual.component")).alias("in_usual"),
+        (F.col("cluster") == F.col("usual.cluster")).alias("at_usual")), "mixed-shingles")
+    # A pair differs in both component and cluster.  So one side is outside the usual ones of the shingle in both
+    # respects, or one is outside in the first and the other in the second: only such sides meet in a lane.
+    outer = "not in_usual and not at_usual"
+    side = lambda s: [F.col(c).alias(f"{c}_{s}") for c in [*part, "held"]]
+    lanes = F.when(F.col("at_usual"), F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False)))
+    x = mixed.where("not in_usual").select("token", F.explode(lanes).alias("lane"), *side("a"))
+    y = mixed.select("token", F.expr("in_usual and not at_usual").alias("lane"), F.expr(outer).alias("outer_b"), *side("b"))
     # Shared shingles beyond the prefixes lie in the rest of one set.
     rest = F.greatest("n_a", "n_b") * percent / 100
     reach = lambda common: (100 + percent) * (common + rest) >= percent * (F.col("n_a") + F.col("n_b"))
-    close = x.join(y, "token").where(
-        (F.col("part_a") != F.col("part_b")) & (F.col("usual_b") | (F.col("part_a") < F.col("part_b")))
+    close = x.join(y, ["token", "lane"]).where(
+        (F.col("component_a") != F.col("component_b")) & (F.col("cluster_a") != F.col("cluster_b"))
+        & (~F.col("outer_b") | (F.col("component_a") < F.col("component_b")))
         & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         & reach(F.least("held_a", "held_b")))
-    turned = F.col("part_a") > F.col("part_b")
-    sides = [F.when(turned, F.col(f"{c}_b")).otherwise(F.col(f"{c}_a")).alias(f"{c}_a") for c in ("grp", "part", "n")]
-    sides += [F.when(turned, F.col(f"{c}_a")).otherwise(F.col(f"{c}_b")).alias(f"{c}_b") for c in ("grp", "part", "n")]
-    pairs = (close.select(*sides).groupBy("grp_a", "part_a", "n_a", "grp_b", "part_b", "n_b")
+    turned = F.col("component_a") > F.col("component_b")
+    ends = [F.when(turned, F.col(f"{c}_{t}")).otherwise(F.col(f"{c}_{s}")).alias(f"{c}_{s}")
+            for s, t in ("ab", "ba") for c in part]
+    pairs = (close.select(*ends).groupBy(*(f"{c}_{s}" for s in "ab" for c in part))
              .agg(F.count("*").alias("common")).where(reach(F.col("common"))))
-    member = lambda s: placed.select(F.col("grp").alias(f"grp_{s}"), F.col("component").alias(f"part_{s}"),
-                                     F.col("node").alias(s))
-    pairs = stored(pairs.join(member("a"), ["grp_a", "part_a"]).join(member("b"), ["grp_b", "part_b"]).select("a", "b"),
-                   "other-pairs")
-    more = _similar(texts, pairs, width, percent)
+    member = lambda s: placed.select(*(F.col(c).alias(f"{c}_{s}") for c in part), F.col("node").alias(s))
+    pairs = (pairs.join(member("a"), [f"{c}_a" for c in part]).join(member("b"), [f"{c}_b" for c in part]).select("a", "b")
+             .unionByName(_pairs_around_centres(spokes, percent)))
+    more = _compared(texts, pairs, width).where(_reaches(percent, n_a, n_b, common)).select("a", "b")
     joined = placed.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
     final = connected_components(joined.unionByName(more))
     member_of = placed.select("node", F.col("grp"), "n").join(nodes.select("node", "same"), "node")

@@ -84,3 +84,22 @@ def test_components(spark):
     got = {r[0]: r[1] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     nodes = {n for a, b in edges for n in (a, b) if a != b}
     assert got == {n: r for n, r in roots({n for e in edges for n in e}, edges).items() if n in nodes}
+
+
+def test_many_copies_of_one_text(spark):
+    """Copies with few to many edits: some link with the original, some only with each other (made up for the test)."""
+    draw = random.Random(6)
+    base = [f"w{k}" for k in range(120)]
+    rows = []
+    for k in range(150):
+        words = list(base)
+        for _ in range(draw.randint(0, 6)):
+            at = draw.randrange(len(words))
+            words[at:at + draw.randint(0, 2)] = [f"x{draw.randrange(12)}"] * draw.randint(0, 2)
+        rows.append((k * 7 % 150, " ".join(words)))
+        if k % 5 == 0:  # a further edit of a text that may itself be far from the original
+            words[draw.randrange(len(words))] = "y"
+            rows.append((150 + k, " ".join(words)))
+    got = sorted(map(tuple, near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()))
+    assert got == expected(rows)
+    assert 1 < len({component for _, _, component in got}) < len(got)
