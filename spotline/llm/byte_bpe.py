@@ -34,42 +34,76 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self._begun = {token[:n] for token in ranks for n in range(len(token) + 1)}
         self.longest = max(map(len, ranks), default=1)
         self._apart: dict[int, bool] = {}  # by both tokens in one number
-        self._whole: dict[int, bool] = {}
-
-    def _merged(self, raw: bytes) -> list[int]:
-        """Encoding of a short string by merging the pair of lowest rank first."""
-        parts = [raw[i:i + 1] for i in range(len(raw))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
-            if rank == 1 << 60:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
-
-    def _fits(self, before: int | None, token: int) -> bool:
-        if before is None:
-            if token not in self._whole:
-                self._whole[token] = self._merged(self.tokens[token]) == [token]
-            return self._whole[token]
-        pair = before << 32 | token
-        ok = self._apart.get(pair)
-        if ok is None:
-            if len(self._apart) >= 2 * CACHED_PIECES:
-                self._apart.clear()
-            ok = self._apart[pair] = self._merged(self.tokens[before] + self.tokens[token]) == [before, token]
+        self._halves: dict[int, tuple[int, int] | None] = {}
+
+    def halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge makes ``token``; none for a single byte.
+
+        (-1, -1) says that merging the token's bytes, the pair of lowest rank
+        first, never makes it.
+        """
+        if token not in self._halves:
+            raw, two = self.tokens[token], None
+            parts = [raw[i:i + 1] for i in range(len(raw))]
+            while len(parts) > 1:
+                rank, at = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
+                if rank == 1 << 60:
+                    two = -1, -1
+                    break
+                if len(parts) == 2:
+                    two = self.ranks[parts[0]], self.ranks[parts[1]]
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            self._halves[token] = two
+        return self._halves[token]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the bytes of two tokens in a row gives these two.
+
+        Undo the merges next to the border, the latest first.  Were the two
+        parts that meet there at any time to merge before either of them is
+        used up in its own token, the tokens would not come about.  Of equal
+        ranks, the merge further left comes first.
+        """
+        tokens, get = self.tokens, self.ranks.get
+        left_used = right_used = 1 << 60
+        while True:
+            rank = get(tokens[left] + tokens[right])
+            if rank is not None and rank < left_used and rank <= right_used:
+                return False
+            a, b = self.halves(left), self.halves(right)
+            if a and (not b or left > right):
+                left_used, left = left, a[1]
+            elif b:
+                right_used, right = right, b[0]
+            else:
+                return True
+
+    def _fits(self, pair: int) -> bool:
+        """Whether the second token of ``pair`` may follow the first, or begin a string if that is -1."""
+        before, token = pair >> 32, pair & 0xFFFFFFFF
+        if len(self._apart) >= 2 * CACHED_PIECES:
+            self._apart.clear()
+        ok = self._apart[pair] = self.halves(token) != (-1, -1) and (before < 0 or self._stay_apart(before, token))
         return ok
 
     def extend(self, raw: bytes, last: list[int]) -> list[int]:
         """Add to ``last``, the last tokens of the first prefixes of ``raw``, those of the other prefixes."""
-        get, longest = self.ranks.get, self.longest
+        get, begun, apart = self.ranks.get, self._begun, self._apart.get
+        first = max(0, len(last) + 1 - self.longest)
         for end in range(len(last) + 1, len(raw) + 1):
-            for start in range(max(0, end - longest), end):
+            while raw[first:end] not in begun:  # no token that reaches this far or further starts there
+                first += 1
+            for start in range(first, end):
                 token = get(raw[start:end])
-                if token is not None and self._fits(last[start - 1] if start else None, token):
-                    last.append(token)
-                    break
+                if token is not None:
+                    pair = (last[start - 1] if start else -1) << 32 | token
+                    fits = apart(pair)
+                    if fits or fits is None and self._fits(pair):
+                        last.append(token)
+                        break
         return last
 
     def edited(self, old: bytes, last: list[int], new: bytes) -> list[int]:
