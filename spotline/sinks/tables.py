@@ -150,9 +150,8 @@ class PartitionedTable:
 
         ``update`` maps the stored DataFrame to its corrected form.  The
         affected partitions are found first, then read, updated and overwritten
-        dynamically; other partitions are not touched.  The rewritten rows are
-        checkpointed first, because a dynamic overwrite may not stream from the
-        files it replaces.
+        dynamically; other partitions are not touched.  A dynamic overwrite writes
+        all new files before it replaces the ones it reads.
         """
         stored = self.spark.table(self.name)
         hit = stored.where(predicate).select(*[F.col(c).alias(f"_hit_{c}") for c in self.partition_cols]).distinct()
@@ -166,7 +165,5 @@ class PartitionedTable:
             # Nothing to correct (the usual case once new rows arrive corrected).
             return
         affected = stored.join(side, cond, "left_semi")
-        fixed = update(affected)
-        fixed = fixed.checkpoint(eager=True)
-        self.overwrite_partitions(fixed)
+        self.overwrite_partitions(update(affected))
 
