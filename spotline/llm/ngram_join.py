@@ -3,7 +3,7 @@
 Prefix filtering: put the n-grams of every set in one global order, rare ones
 first.  Two sets whose coefficient reaches the threshold then share an n-gram
 among the first few of each, their prefixes.  Sets with equal prefix and size
-form a group, and candidates are found between groups.
+form a group; candidates are found between groups and within those of several sets.
 
 What is asked for is which documents hang together, so pairs inside a large
 group of near copies need not all be made.  A first round verifies one likely
@@ -203,13 +203,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = stored(rows.where("n > 0 and id is not null").groupBy("same", "grp", "n").agg(F.min("id").alias("node")),
                    "nodes")
     groups = (rows.where("n > 0 and id is not null").groupBy("grp", "n")
-              .agg(F.first("prefix").alias("prefix"), F.min("rare").alias("rare"))
-              .select("grp", "rare", F.explode("prefix").alias("token")))
+              .agg(F.first("prefix").alias("prefix"), F.min("rare").alias("rare"),
+                   (F.min("same") < F.max("same")).alias("several"))
+              .select("grp", "rare", "several", F.explode("prefix").alias("token")))
     # Of many near copies, the one with the fewest shingles of its own is the likeliest to be close to all others.
+    # A group of several sets keeps the shingles that no other group has: its own members may have to meet by them.
     by_token = W.partitionBy("token").orderBy("rare", "grp")
-    shared = stored(groups.select("token", "grp", F.first("grp").over(by_token).alias("centre"),
+    shared = stored(groups.select("token", "grp", "several", F.first("grp").over(by_token).alias("centre"),
                                   F.lead("grp").over(by_token).alias("next"))
-                    .where("grp <> centre or next is not null").select("token", "grp", "centre"), "shared-shingles")
+                    .where("several or grp <> centre or next is not null").select("token", "grp", "centre"), "shared-shingles")
 
     # First round: compare each node with the first node of its group's likeliest partner, or else of its own group.
     leaders = stored(nodes.groupBy("grp").agg(F.min("node").alias("leader"), F.first("n").alias("n")), "leaders")

@@ -103,3 +103,17 @@ def test_many_copies_of_one_text(spark):
     got = sorted(map(tuple, near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()))
     assert got == expected(rows)
     assert 1 < len({component for _, _, component in got}) < len(got)
+
+
+def test_near_copies_that_share_less_with_a_third_text(spark):
+    """Pairs one word apart, both with a third of a shorter text (made up for the test)."""
+    draw = random.Random(7)
+    rows = []
+    for k in range(0, 450, 3):
+        x = [f"w{draw.randrange(10 ** 6)}" for _ in range(200)]
+        y = list(x)
+        y[draw.randrange(len(y))] = "other"
+        b = x[:66] + [f"w{draw.randrange(10 ** 6)}" for _ in range(124)]
+        rows += [(k + n, " ".join(words)) for n, words in enumerate((b, x, y))]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, got.collect())) == expected(rows)
