@@ -22,3 +22,13 @@ def test_long_passage_without_full_stops(spark):
     words = " ".join(f"word{k}" for k in range(60))
     docs = spark.createDataFrame([(1, words), (2, words)], "doc_id long, text string")
     assert {r.doc_id: r.text for r in drop_repeated_passages(docs).collect()} == {1: words, 2: ""}
+
+
+def test_passages_of_short_sentences(spark):
+    """Dialogue, a long sentence with short ones after it, and a script without spaces (made up for the test)."""
+    passages = ["Stop! Who? Me. Yes, you. Why? Run! Now! Where? Home. Go!",
+                "This one sentence has more than ten words all by itself. So. It. Is. Over. Now.",
+                "今天天气很好。我们去公园。花都开了！"]
+    rows = [(k, f"Start {k} here.\n{p}\nFinal {k} words.") for k, p in enumerate(p for p in passages for _ in "ab")]
+    got = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: text if k % 2 == 0 else f"Start {k} here.\nFinal {k} words." for k, text in rows}
