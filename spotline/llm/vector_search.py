@@ -34,8 +34,10 @@ class VantageTree:
         inner, outer = rows[order[:half]], rows[order[half:]]
         return centre, far[order[half - 1]], far[order[half]], self._build(inner), self._build(outer)
 
-    def search(self, queries: np.ndarray, k: int, relax: float, skip: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and distances of the ``k`` nearest points of each query, leaving out its row in ``skip`` (or -1).
+    def search(self, queries: np.ndarray, k: int, relax: float) -> np.ndarray:
+        """Rows of the ``k`` nearest points of each query, or -1; of equally near ones the first.
+
+        All points have the same length, so that the nearest has the largest inner product.
 
         A part of the tree is passed over when the triangle inequality, with
         the distance to the k-th best divided by ``relax``, rules it out.
@@ -43,17 +45,25 @@ class VantageTree:
         best = np.full((len(queries), k), np.inf)
         found = np.full((len(queries), k), -1)
         norms, lengths = (self.points ** 2).sum(1), (queries ** 2).sum(1)
+        rounding = 1e-12 * (lengths + norms.max(initial=0))
+
+        def first_of_ties(i, d, rows):
+            near = np.flatnonzero(d)
+            scores = np.array([self.points[r] @ queries[i] for r in rows[near]])
+            return near[np.lexsort((rows[near], -scores))[:k]]
 
         def visit(node, q):
             if not len(q):
                 return
             if isinstance(node, np.ndarray):
                 d = lengths[q, None] + norms[node] - 2 * queries[q] @ self.points[node].T
-                d = np.sqrt(np.maximum(d, 0))
-                d[skip[q, None] == node] = np.inf
-                d = np.hstack([best[q], d])
+                d = np.hstack([best[q], np.maximum(d, 0)])
                 rows = np.hstack([found[q], np.broadcast_to(node, (len(q), len(node)))])
                 top = np.argpartition(d, k - 1, axis=1)[:, :k]
+                last = np.take_along_axis(d, top[:, -1:], 1)
+                near = (d <= last + rounding[q, None]) & np.isfinite(d)
+                for i in np.flatnonzero(near.sum(1) > k):
+                    top[i] = first_of_ties(q[i], near[i], rows[i])
                 best[q], found[q] = np.take_along_axis(d, top, 1), np.take_along_axis(rows, top, 1)
                 return
             centre, in_to, out_from, inner, outer = node
@@ -61,12 +71,12 @@ class VantageTree:
             near = d <= (in_to + out_from) / 2
             visit(inner, q[near])
             visit(outer, q[~near])
-            reach = best[q].max(1) / relax
+            reach = np.sqrt(best[q].max(1)) / relax
             visit(outer, q[near & (out_from - d <= reach)])
             visit(inner, q[~near & (d - in_to <= reach)])
 
         visit(self.root, np.arange(len(queries)))
-        return found, best
+        return found
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, relax: float = 1.15,
@@ -118,15 +128,21 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, relax:
                 all_ids, plain = np.concatenate(ids), np.concatenate(parts)
                 order = np.argsort(all_ids, kind="stable")
                 all_ids, plain = all_ids[order], plain[order]
+                # Equal vectors are one point, which stands at its smallest id.
+                holders = {}
+                for row, v in enumerate(plain + 0.0):
+                    holders.setdefault(v.tobytes(), []).append(row)
+                held = [all_ids[rows].tolist() for rows in holders.values()]
+                plain = plain[[rows[0] for rows in holders.values()]]
                 extra = np.sqrt(np.maximum(longest ** 2 - (plain ** 2).sum(1), 0))
                 tree = VantageTree(np.hstack([plain, extra[:, None]]))
             query_ids, q = own.column("id").to_numpy(), matrix(own.column("v"))
-            at = np.searchsorted(all_ids, query_ids)
-            at[at == len(all_ids)] = 0
-            skip = np.where(all_ids[at] == query_ids, at, -1)
-            found, _ = tree.search(np.hstack([q, np.zeros((len(q), 1))]), k, relax, skip)
-            hits = [[{"score": float(plain[r] @ v), "id": int(all_ids[r])} for r in rows if r >= 0]
-                    for rows, v in zip(found, q)]
+            # One point more, as the query's own vector may be among them.
+            found = tree.search(np.hstack([q, np.zeros((len(q), 1))]), k + 1, relax)
+            hits = []
+            for own_id, rows, v in zip(query_ids.tolist(), found, q):
+                near = [(-float(plain[r] @ v), i) for r in rows if r >= 0 for i in held[r][:k + 1] if i != own_id]
+                hits.append([{"score": -s, "id": i} for s, i in sorted(near)[:k]])
             hit = pa.list_(pa.struct([("score", pa.float64()), ("id", pa.int64())]))
             yield pa.RecordBatch.from_arrays([pa.array(query_ids), pa.array(hits, hit)], ["query_id", "hits"])
 

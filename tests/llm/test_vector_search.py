@@ -48,3 +48,14 @@ def test_recall(spark, folder, request):
     best = exact(rows, {i for i, _ in rows if i % 20 == 0}, 20)
     assert got.keys() == best.keys()
     assert np.mean([len(set(got[i]) & set(best[i])) / len(best[i]) for i in best]) >= 0.9
+
+
+def test_ties_go_to_the_smaller_id(spark):
+    """Equal vectors, and different ones with equal products, more than are asked for."""
+    rows = [(i, [3.0, 1.0, 0.0]) for i in range(200)] + [(i, [2.0, 0.0, float(i % 97)]) for i in range(200, 500)]
+    rows += [(1000, [1.0, 0.0, 0.0]), (1001, [-1.0, 3.5, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = found(nearest_vectors(table, table.where("vec_id in (150, 1000, 1001)")))
+    assert got == exact(rows, {150, 1000, 1001}, 20)
+    few = table.where("vec_id >= 200")
+    assert found(nearest_vectors(few, few.where("vec_id = 1000"), relax=1)) == exact(rows[200:], {1000}, 20)
