@@ -10,16 +10,22 @@ bytes only adds entries, and after an edit the entries before it stay valid.
 from __future__ import annotations
 
 import base64
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
+from .scratch import quoted, with_computed
+
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                  r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-CACHED_PIECES = 300_000
+#: Bytes that a Python worker spends on pieces it has encoded, and token pairs it remembers; twice as much while it
+#: exchanges old ones for new ones.
+PIECE_BYTES = 16 << 20
+CACHED_PAIRS = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,6 +43,7 @@ class PrefixEncoder:
         self._begun = {token[:n] for token in ranks for n in range(len(token) + 1)}
         self.longest = max(map(len, ranks), default=1)
         self._apart: dict[int, bool] = {}  # by both tokens in one number
+        self._apart_before: dict[int, bool] = {}
         self._halves: dict[int, tuple[int, int] | None] = {}
 
     def halves(self, token: int) -> tuple[int, int] | None:
@@ -83,10 +90,14 @@ class PrefixEncoder:
 
     def _fits(self, pair: int) -> bool:
         """Whether the second token of ``pair`` may follow the first, or begin a string if that is -1."""
-        before, token = pair >> 32, pair & 0xFFFFFFFF
-        if len(self._apart) >= 2 * CACHED_PIECES:
+        ok = self._apart_before.get(pair)
+        if ok is None:
+            before, token = pair >> 32, pair & 0xFFFFFFFF
+            ok = self.halves(token) != (-1, -1) and (before < 0 or self._stay_apart(before, token))
+        if len(self._apart) >= CACHED_PAIRS:
+            self._apart_before = dict(self._apart)
             self._apart.clear()
-        ok = self._apart[pair] = self.halves(token) != (-1, -1) and (before < 0 or self._stay_apart(before, token))
+        self._apart[pair] = ok
         return ok
 
     def extend(self, raw: bytes, last: list[int]) -> list[int]:
@@ -127,16 +138,25 @@ class PrefixEncoder:
 
 
 class _Pieces(dict):
-    """Encodings, as packed 32-bit ids, of the pieces seen last."""
+    """Encodings, as packed 32-bit ids, of the pieces used last.
+
+    When they are full they become the old ones; an old piece that is used
+    again returns, the others go the next time.
+    """
 
     def __init__(self, encoder: PrefixEncoder):
         super().__init__()
-        self.encoder = encoder
+        self.encoder, self.old, self.size = encoder, {}, 0
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
+        out = self.old.get(piece)
+        if out is None:
+            out = np.array(self.encoder.encode(piece.encode()), np.int32).tobytes()
+        self.size += getsizeof(piece) + getsizeof(out) + 100  # and its place in the table
+        if self.size > PIECE_BYTES:
+            self.old, self.size = dict(self), 0
             self.clear()
-        out = self[piece] = np.array(self.encoder.encode(piece.encode()), np.int32).tobytes()
+        self[piece] = out
         return out
 
 
@@ -157,36 +177,31 @@ def encode_text(docs: DataFrame, rank_file: str, text_col: str = "text", ids_col
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(rank_file)})
     pattern = _unicode_space(pattern)
 
-    def run(batches):
+    def prepare():
         if "pieces" not in shared.value:
             shared.value["pieces"] = _Pieces(PrefixEncoder(shared.value["ranks"]))
         split, piece = regex.compile(pattern).findall, shared.value["pieces"].__getitem__
-        for batch in batches:
-            packed = [b"".join(map(piece, split(t.as_py() or ""))) for t in batch.columns[-1]]
+
+        def compute(texts):
+            packed = [b"".join(map(piece, split(t.as_py() or ""))) for t in texts]
             ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], ids_col])
+            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))]
+
+        return compute
 
-    rest = docs.drop(text_col, ids_col)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), f"`{ids_col}` array<int>"])
-    return docs.select(*rest.columns, text_col).mapInArrow(run, schema)
+    return with_computed(docs, quoted(text_col), prepare, {ids_col: "array<int>"}, (text_col,))
 
 
 def decode_ids(docs: DataFrame, rank_file: str, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:
     """Add ``out_col``, the bytes that the token ids stand for; null ids give empty bytes."""
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
-    def run(batches):
+    def prepare():
         token = {rank: token for token, rank in ranks.value.items()}.__getitem__
-        for batch in batches:
-            raw = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b""
-                   for ids in batch.column(ids_col)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(raw, pa.binary())],
-                                             [*batch.schema.names, out_col])
-
-    rest = docs.drop(out_col)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), f"`{out_col}` binary"])
-    return rest.mapInArrow(run, schema)
+        return lambda rows: [pa.array([b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b""
+                                       for ids in rows], pa.binary())]
+
+    return with_computed(docs, quoted(ids_col), prepare, {out_col: "binary"})
 
 
 def ids_digest(ids: Column) -> Column:

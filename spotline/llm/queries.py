@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import (byte_bpe, exact_dedup, html_text, line_templates, ngram_join, source_mixing, substring_dedup, toxicity,
-               url_rules, vector_search)
+from . import (byte_bpe, exact_dedup, html_text, language_id, line_templates, ngram_join, source_divergence, source_mixing,
+               substring_dedup, toxicity, url_rules, vector_search)
 from .scratch import stored
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -88,3 +88,16 @@ def token_digests(encoded: DataFrame) -> DataFrame:
     return byte_bpe.decode_ids(encoded, rank_file()).select(
         *(c for c in encoded.columns if c != "ids"), F.size("ids").cast("bigint").alias("n_tokens"),
         byte_bpe.ids_digest(F.col("ids")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that set it apart."""
+    return source_divergence.source_divergences(_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the rest is held out for evaluation."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
+    model = language_id.fit_languages(docs.where(~F.col("held_out")))
+    return stored(language_id.detect_languages(docs.drop("lang"), model), "languages")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ..session import conf_override, fresh_location
 
@@ -22,3 +25,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     with conf_override(spark, spark__sql__execution__arrow__maxRecordsPerBatch=str(BATCH_ROWS)):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def quoted(name: str) -> Column:
+    """The column of that name, whatever characters it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def with_computed(df: DataFrame, value: Column, prepare: Callable, fields: dict[str, str],
+                  without: tuple[str, ...] = ()) -> DataFrame:
+    """Add columns that Python computes from ``value``, an Arrow array at a time.
+
+    ``prepare`` runs once a task and returns the function from the array to the
+    arrays of the new columns; ``fields`` holds their names and types.  Columns
+    of these names are replaced, those in ``without`` left out; the others may
+    have any names.
+    """
+    rest = [f for f in df.schema if f.name not in fields and f.name not in without]
+    names = [f"c{i}" for i in range(len(rest) + len(fields))]
+    given = df.select(*(quoted(f.name).alias(n) for f, n in zip(rest, names)), value.alias("value"))
+    types = [*(f.dataType for f in rest), *(T.DataType.fromDDL(t) for t in fields.values())]
+
+    def run(batches):
+        compute = prepare()
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *compute(batch.columns[-1])], names)
+
+    schema = T.StructType([T.StructField(n, t) for n, t in zip(names, types)])
+    return given.mapInArrow(run, schema).toDF(*(f.name for f in rest), *fields)

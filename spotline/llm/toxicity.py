@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from .scratch import stored
+from .scratch import quoted, stored, with_computed
 
 WORD = re.compile(r"\w+")
 STEM_LENGTHS = (4, 5, 6, 7, 8)
@@ -111,8 +111,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], i
     drawn = (labels.select(F.col(id_col).alias("_id"), *columns).dropna().dropDuplicates(["_id"])
              .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
     drawn = spark.createDataFrame(drawn.toArrow())
-    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-            .join(F.broadcast(drawn), "_id"))
+    rows = stored(docs.select(quoted(id_col).alias("_id"), quoted(text_col).alias("_text"))
+                  .join(F.broadcast(drawn), "_id"), "labelled-texts")
     ys = [f"_y{k}" for k in range(len(categories))]
 
     def counts(batches):
@@ -178,18 +178,15 @@ def classify(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFrame
     Columns of these names are replaced.
     """
     ps = [f"p_{c}" for c in chain.categories]
-    rest = docs.drop(*ps, *(f"is_{c}" for c in chain.categories))
 
-    def run(batches):
-        for batch in batches:
-            texts, out = batch.columns[-1], np.empty((batch.num_rows, len(ps)))
-            for at in range(0, batch.num_rows, 1000):
-                out[at:at + 1000] = chain.probabilities(texts.slice(at, 1000).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, out.T.copy())],
-                                             [*batch.schema.names[:-1], *ps])
-
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), *(f"`{p}` double" for p in ps)])
-    scored = rest.select("*", F.col(text_col).alias("_text")).mapInArrow(run, schema)
+    def compute(texts):
+        out = np.empty((len(texts), len(ps)))
+        for at in range(0, len(texts), 1000):
+            out[at:at + 1000] = chain.probabilities(texts.slice(at, 1000).to_pylist())
+        return map(pa.array, out.T.copy())
+
+    scored = with_computed(docs, quoted(text_col), lambda: compute, {p: "double" for p in ps},
+                           tuple(f"is_{c}" for c in chain.categories))
     return scored.withColumns({f"is_{c}": F.col(p) > t for c, p, t in zip(chain.categories, ps, chain.thresholds)})
 
 
