@@ -12,13 +12,16 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..operators.corrections import correct_stored, corrections_by_order, resolve_corrections
 from ..operators.current import current_rows
 from ..operators.replace import remap_value
 from ..operators.sizing import release_sides
 from ..plans import analytics, audits, checks, facts, runs, totals
 from ..schemas import (CORRECT_LINE_ITEM, DAG_ID, FACT_SCHEMA, PARTNER, STAGING_SCHEMA, WRONG_LINE_ITEM)
+from ..session import fresh_location
 from ..sinks.tables import PartitionedTable
 from ..sources import tables as src
+from .upkeep import Store
 
 # Fixed run clock and run ID used when a job is run without its own run context.
 DEFAULT_RUN_TIME = datetime(2023, 7, 5, 0, 0, 0, tzinfo=timezone.utc)
@@ -310,6 +313,47 @@ def line_item_fact_refresh(spark: SparkSession, tables_dir: str, run_time: datet
     return table.read()
 
 
+def line_item_fact_refresh_by_run(spark: SparkSession, tables_dir: str,
+                                  table: PartitionedTable | None = None) -> DataFrame:
+    """Replace the dates of the second feed's loaded files in the line-item fact, with each file's own run."""
+    rows = facts.line_item_fact_by_run(src.order_line_impressions(spark, tables_dir), src.line_feed_runs(spark, tables_dir))
+    table = table or PartitionedTable(spark, "line_item_fact", facts.LINE_ITEM_FACT_SCHEMA, ("date",))
+    table.replace_dates(rows, None, "date")
+    release_sides()
+    return table.read()
+
+
+def recover_unkeyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facts.recovered_rows(_spot(spark, tables_dir), src.order_line_impressions(spark, tables_dir))
+
+
+def month_close_adjustments(spark: SparkSession, tables_dir: str, close_day: int = 10) -> DataFrame:
+    return analytics.month_close_adjustments(_spot(spark, tables_dir), close_day)
+
+
+def correct_line_item_ids(spark: SparkSession, tables_dir: str, corrections: DataFrame | None = None,
+                          partner: str = PARTNER) -> DataFrame:
+    """Apply a list of ID corrections (old_id, new_id) to the stored fact and the partner's totals.
+
+    The list is checked before anything is written.  Without one, IDs that
+    share an insertion order are corrected (see ``corrections_by_order``).
+    Returns the fact.
+    """
+    spot = _spot(spark, tables_dir)
+    resolved = resolve_corrections(corrections or corrections_by_order(spot))
+    fact = PartitionedTable(spark, "staged_fact", STAGING_SCHEMA, ("date",))
+    fact.append(spot)
+    correct_stored(fact, "edi_order_number", resolved)
+    for name, schema, rows in (
+            ("line_item_daily", totals.LINE_ITEM_DAILY_SCHEMA, totals.line_item_daily(spot, partner)),
+            ("dma_daily", totals.DMA_DAILY_SCHEMA, totals.dma_daily(spot, src.market_codes(spark, tables_dir), partner))):
+        table = PartitionedTable(spark, name, schema, ("partner", "event_date"))
+        table.append(rows)
+        correct_stored(table, "line_item_id", resolved, {"partner": partner})
+    release_sides()
+    return fact.read()
+
+
 def fact_lineage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.fact_lineage_summary(_spot(spark, tables_dir), src.load_runs(spark, tables_dir))
 
@@ -349,3 +393,18 @@ def daily_refresh_run(spark: SparkSession, tables_dir: str, partner: str = PARTN
 def totals_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.totals_consistency(_spot(spark, tables_dir), src.market_codes(spark, tables_dir),
                                         src.network_map(spark, tables_dir))
+
+
+def withdraw_delivery(spark: SparkSession, tables_dir: str, file_name: str | None = None,
+                      location: str | None = None) -> DataFrame:
+    """The fact after a delivery, by default the one applied last, was taken back out of a store.
+
+    The store at ``location`` is first brought up to date with the staged
+    deliveries; without a location a new one is made.
+    """
+    spot = _spot(spark, tables_dir)
+    store = Store(spark, location or fresh_location(spark, "store"), src.market_codes(spark, tables_dir),
+                  src.network_map(spark, tables_dir))
+    store.catch_up(spot)
+    store.withdraw(spot, file_name)
+    return store.read("fact")

@@ -240,3 +240,25 @@ def totals_consistency(spot: DataFrame, market_codes: DataFrame, network_map: Da
                    (F.col("market_imps") - F.col("line_item_imps")).cast("bigint").alias("market_excess"),
                    (F.col("network_imps") - F.col("line_item_imps")).cast("bigint").alias("network_excess"))
     return out.where((F.col("market_excess") != 0) | (F.col("network_excess") != 0))
+
+
+def month_close_adjustments(spot: DataFrame, close_day: int = 10) -> DataFrame:
+    """Impressions per month and line item as of the month's close, and what later deliveries made of them.
+
+    A month closes at 00:00 UTC on ``close_day`` of the next month.  For each
+    date the delivery that is current today and the one that was current at the
+    close are found in one pass; their rows are then summed side by side.
+    """
+    month = F.trunc("date", "MM")
+    closes = F.unix_date(F.date_add(F.add_months(month, 1), close_day - 1)) * F.lit(86_400_000_000)
+    delivery = F.struct("insertion_datetime", "file_name")
+    owners = (spot.where("date is not null").select("date", "file_name", "insertion_datetime").distinct()
+              .groupBy("date").agg(F.max(delivery)["file_name"].alias("_current"),
+                                   F.max(F.when(F.unix_micros("insertion_datetime") < closes, delivery))["file_name"]
+                                   .alias("_closed")))
+    rows = (spot.where("edi_order_number is not null").join(sized_broadcast(owners), "date")
+            .where("file_name = _current or file_name = _closed"))
+    sums = (rows.groupBy(month.alias("month"), "edi_order_number")
+            .agg(*(F.coalesce(F.sum(F.when(F.col("file_name") == F.col(f"_{which}"), F.col("impressions"))), F.lit(0))
+                   .cast("bigint").alias(f"{which}_imps") for which in ("closed", "current"))))
+    return sums.withColumn("adjustment", F.col("current_imps") - F.col("closed_imps"))

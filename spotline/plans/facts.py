@@ -137,6 +137,42 @@ def line_item_fact_rows(rows: DataFrame, run_time: datetime, dag_id: str | None,
                        F.lit(dag_run_id).cast("string").alias("dag_run_id"), "file_name")
 
 
+def line_item_fact_by_run(order_lines: DataFrame, line_feed_runs: DataFrame) -> DataFrame:
+    """Line-item fact after each successfully loaded file of the second feed replaced its dates, in load order.
+
+    Each file's groups carry the start time, job and run ID of its latest
+    successful load; files without one are not applied.
+    """
+    runs = sized_broadcast(successful_loads(line_feed_runs))
+    loaded = order_lines.join(runs.select("file_name", "started_at"), "file_name")
+    owned = current_rows(loaded, order_cols=("started_at", "file_name"), keep_null_dates=True)
+    sums = (owned.groupBy("file_name", "advertiser", "date", "insertion_order", "edi_order_number")
+            .agg(F.sum("impressions").cast("bigint").alias("impressions")))
+    return sums.join(runs, "file_name").select(
+        "advertiser", "date", "insertion_order", "edi_order_number", "impressions",
+        F.col("started_at").alias("bq_insertion_time"), "dag_id", F.col("run_id").alias("dag_run_id"), "file_name")
+
+
+def recovered_rows(spot: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Rows without a line item ID, with the only ID that their insertion order has in either feed.
+
+    ``candidates`` says how many different IDs the order has; unless it is one
+    the ID stays NULL.  The wrong line item ID counts as its correction.
+    Orders are summed up first, so the rows of one large order are never
+    brought together.
+    """
+    both = spot.select("insertion_order", "edi_order_number").unionByName(
+        order_lines.select("insertion_order", "edi_order_number"))
+    known = (both.where("insertion_order is not null and edi_order_number is not null")
+             .withColumn("edi_order_number", remap_value("edi_order_number", WRONG_LINE_ITEM, CORRECT_LINE_ITEM).cast("bigint"))
+             .distinct().groupBy("insertion_order")
+             .agg(F.count("*").alias("candidates"), F.min("edi_order_number").alias("only")))
+    rows = spot.where("edi_order_number is null").join(sized_broadcast(known), "insertion_order", "left")
+    return (rows.withColumns({"edi_order_number": F.when(F.col("candidates") == 1, F.col("only")),
+                              "candidates": F.coalesce("candidates", F.lit(0)).cast("bigint")})
+            .select(*FEED_COLUMNS, "file_name", "insertion_datetime", "candidates"))
+
+
 def fact_lineage_summary(spot: DataFrame, load_runs: DataFrame) -> DataFrame:
     """Per applied delivery: rows and dates it still owns in the fact, and its NULL-date rows."""
     runs = successful_loads(load_runs)

@@ -153,8 +153,12 @@ class PartitionedTable:
         dynamically; other partitions are not touched.  A dynamic overwrite writes
         all new files before it replaces the ones it reads.
         """
+        self.rewrite_holding(lambda stored: stored.where(predicate), update)
+
+    def rewrite_holding(self, find, update) -> None:
+        """As :meth:`rewrite_where`, for the partitions of the rows that ``find`` picks from the stored ones."""
         stored = self.spark.table(self.name)
-        hit = stored.where(predicate).select(*[F.col(c).alias(f"_hit_{c}") for c in self.partition_cols]).distinct()
+        hit = find(stored).select(*[F.col(c).alias(f"_hit_{c}") for c in self.partition_cols]).distinct()
         cond = None
         for c in self.partition_cols:
             eq = stored[c].eqNullSafe(hit[f"_hit_{c}"])

@@ -32,6 +32,10 @@ def load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "load_runs")
 
 
+def line_feed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "line_feed_runs")
+
+
 def market_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "market_codes")
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("spot_impressions", "order_line_impressions", "delivery_lines", "placement_dim", "load_runs",
-          "market_codes", "network_map")
+          "line_feed_runs", "market_codes", "network_map")
 
 
 def _norm(v):
