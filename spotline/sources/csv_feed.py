@@ -1,19 +1,18 @@
 """Delivery CSV files: listing, header layouts, strict and tolerant loads.
 
-Files land in a drop folder.  They are read as whole texts (one row per
-file, split into numbered lines) so every parse step is a Spark expression:
+Files land in a drop folder.  They are read line by line, a large file by many
+tasks, and every parse step is a Spark expression:
 
 * a record starts on a line where no quote is open; a quoted line break
-  continues the record on the next line (running quote parity per file);
+  continues the record on the next line.  Quotes are counted per block of
+  lines; the few block counts, added up, tell what is open where a block starts;
 * fields split on commas outside double quotes, ``""`` inside quotes is one
   quote and enclosing quotes are removed -- one regular expression, JVM-side;
 * each file's header binds its columns by name, ignoring case, so files with
   reordered, missing or extra columns load correctly (one parse for all
   layouts; the header map per file is a small broadcast side).
 
-Only file-level facts (headers, per-file counts) are small; rows stay
-distributed.  A file's lines are ordered within one task, as a multi-line
-CSV reader would need too.
+Only facts about files and blocks are gathered; rows stay distributed.
 """
 
 from __future__ import annotations
@@ -35,6 +34,9 @@ CSV_PATH_PATTERN = r".*\.csv"
 # One CSV field, at the beginning of the record or after a comma: it ends at the
 # next comma outside double quotes, wherever in the field the quotes stand.
 _FIELD = r'(?:^|(?<=,))((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+#: Lines of a file that one task orders at a time.
+BLOCK_LINES = 200_000
+
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -45,26 +47,49 @@ class StrictLoadError(RuntimeError):
 
 # -- reading the drop folder ---------------------------------------------------
 
+def text_lines(files: DataFrame) -> DataFrame:
+    """Lines of a text source with the file, its size and the block they were read from."""
+    return files.select(F.col("_metadata.file_path").alias("_uri"), F.col("_metadata.file_size").alias("_size"),
+                        F.col("_metadata.file_block_start").alias("_block"), "value")
+
+
 def landed_lines(spark: SparkSession, drop_folder: str) -> DataFrame:
     """Every file under ``drop_folder`` as numbered lines: (file_path, line_no, line).
 
-    ``file_path`` is relative to the drop folder.  Each file is read as one
-    text and split on ``\\n``; a trailing line break yields a final empty line.
+    ``file_path`` is relative to the drop folder.  Lines end at ``\\n``; a
+    trailing line break yields a final empty line.
     """
     root = drop_folder.rstrip("/")
-    raw = (spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
-           .select(F.col("_metadata.file_path").alias("_uri"), "value"))
-    return numbered_lines(raw, root)
+    files = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(root)
+    return numbered_lines(text_lines(files), root)
 
 
-def numbered_lines(raw: DataFrame, root: str) -> DataFrame:
-    """Split whole-file texts (``_uri``, ``value``) under ``root`` into numbered lines."""
+def numbered_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Number the lines of files under ``root``, given as :func:`text_lines`.
+
+    Several tasks may have read a file.  Each numbered its own lines; adding up
+    the counts of the blocks before gives the line numbers in the file.  The
+    lines are written to the shared folder first, so that counts and lines come
+    from the same reading.
+    """
+    shared_root(lines.sparkSession)
     # Scan paths are URIs with percent-encoding; a literal '+' must survive decoding.
     decoded = F.url_decode(F.regexp_replace(F.col("_uri"), r"\+", "%2B"))
     root_path = urlparse(root).path if "://" in root or root.startswith("file:") else os.path.abspath(root)
     rel = F.regexp_extract(decoded, "^.*?" + re.escape(root_path.rstrip("/")) + "/(.*)$", 1)
-    return (raw.select(rel.alias("file_path"), F.posexplode(F.split("value", "\n", -1)).alias("_i", "line"))
-            .select("file_path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line"))
+    read = lines.select(rel.alias("file_path"), "_size", "_block", F.monotonically_increasing_id().alias("_place"),
+                        F.col("value").alias("line")).checkpoint()
+    blocks = (read.groupBy("file_path", "_block")
+              .agg(F.count("*").alias("_n"), F.min("_place").alias("_first"), F.max("_size").alias("_size"),
+                   F.sum(F.octet_length("line") + 1).alias("_bytes")))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = read.join(sized_broadcast(starts), ["file_path", "_block"]).select(
+        "file_path", (F.col("_before") + F.col("_place") - F.col("_first") + 1).alias("line_no"), "line")
+    # A file whose last line has a line break too ends in an empty line; three bytes may be a byte order mark.
+    ended = (blocks.groupBy("file_path").agg(F.sum("_n").alias("_n"), (F.max("_size") - F.sum("_bytes")).alias("_rest"))
+             .where(F.col("_rest").isin(0, 3)).select("file_path", (F.col("_n") + 1).alias("line_no"), F.lit("").alias("line")))
+    return numbered.unionByName(ended)
 
 
 def select_files(lines: DataFrame, prefix: str = DEFAULT_PREFIX, pattern: str = CSV_PATH_PATTERN) -> DataFrame:
@@ -101,23 +126,37 @@ def header_layout(header: Column) -> Column:
 
 
 def records(lines: DataFrame) -> DataFrame:
-    """Data records of each file: (file_path, line_no of the first line, text, lines, multiline).
+    """Data records of each file: (file_path, line_no of the first line, text, multiline).
 
     Line 1 is the header and is not a record.  A line opens a new record when
-    the quotes before it in the file are balanced.
+    the quotes before it in the file are balanced.  Only lines of records that
+    go over several lines are brought together.
     """
-    data = lines.where(F.col("line_no") >= 2)
+    data = lines.where(F.col("line_no") >= 2).select("file_path", "line_no", "line",
+                                                     F.floor(F.col("line_no") / BLOCK_LINES).alias("_block"))
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    w = Window.partitionBy("file_path").orderBy("line_no")
-    before = F.coalesce(F.sum(quotes).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = data.withColumn("_start", (before % 2 == 0).cast("int"))
-    grouped = starts.withColumn("_rec", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    recs = (grouped.groupBy("file_path", "_rec")
-            .agg(F.min("line_no").alias("line_no"), F.count(F.lit(1)).alias("n_lines"),
-                 F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts")))
-    return recs.select("file_path", "line_no",
-                       F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text"),
-                       (F.col("n_lines") > 1).alias("multiline"))
+    within = Window.partitionBy("file_path", "_block").orderBy("line_no")
+    before = F.coalesce(F.sum("_quotes").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    data = data.withColumn("_quotes", quotes).withColumn("_odd", before)
+
+    # Of each block: whether it leaves a quote open, and its last line that opens a record in either case.
+    blocks = data.groupBy("file_path", "_block").agg(
+        F.sum("_quotes").alias("_quotes"), *(F.max(F.when(F.col("_odd") == k, F.col("line_no"))).alias(f"_last{k}") for k in (0, 1)))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_open", F.coalesce(F.sum("_quotes").over(earlier), F.lit(0)) % 2)
+    last = F.when(F.col("_open") == 0, F.col("_last0")).otherwise(F.col("_last1"))
+    blocks = blocks.select("file_path", "_block", "_open", F.max(last).over(earlier).alias("_earlier"))
+
+    lines = data.join(sized_broadcast(blocks), ["file_path", "_block"]).withColumn("_starts", F.col("_odd") == F.col("_open"))
+    alone = F.col("_starts") & (F.col("_quotes") % 2 == 0)
+    start = F.max(F.when(F.col("_starts"), F.col("line_no"))).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    lines = lines.withColumn("_start", F.coalesce(start, "_earlier"))
+    single = lines.where(alone).select("file_path", "line_no", F.col("line").alias("text"), F.lit(False).alias("multiline"))
+    parts = (lines.where(~alone).groupBy("file_path", "_start")
+             .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts")))
+    return single.unionByName(parts.select(
+        "file_path", F.col("_start").alias("line_no"), F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text"),
+        (F.size("_parts") > 1).alias("multiline")))
 
 
 def parsed_records(lines: DataFrame) -> DataFrame:
@@ -267,8 +306,8 @@ def strict_rows(lines: DataFrame, path: str) -> DataFrame:
     line break inside quotes.
     """
     f = lines.where(F.col("file_path") == F.lit(path))
-    recs = parsed_records(f).withColumn("_last", F.max("line_no").over(Window.partitionBy("file_path")))
-    recs = recs.where(~((F.col("line_no") == F.col("_last")) & (F.col("text") == "") & ~F.col("multiline")))
+    last = f.agg(F.max("line_no")).first()[0]
+    recs = parsed_records(f).where(~((F.col("line_no") == F.lit(last)) & (F.col("text") == "") & ~F.col("multiline")))
     cols, bad = [], F.col("multiline") | (F.col("n_fields") != len(FEED_COLUMNS))
     for i, c in enumerate(FEED_COLUMNS):
         v = F.get(F.col("fields"), F.lit(i))["value"]

@@ -156,3 +156,32 @@ def test_tolerant_load_matches_python_csv(spark, which, request):
     listed = {r["file_path"]: r["line_count"] for r in csv_feed.delivery_files(lines_df).collect()}
     assert listed == {p: len(v) for p, v in files.items()
                       if p.startswith("preprocessing/") and p.endswith(".csv")}
+
+
+def test_one_file_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    """A made-up file whose quoted line breaks cross the borders of blocks and reading tasks."""
+    rows = [[f'A "{n}"\nLtd' * (n % 3) + "x" * (n % 7), "M", "1", "7", "2023-01-02", "P", "Monday", "N", "I", str(n), "5"]
+            for n in range(400)]
+    out = io.StringIO(newline="")
+    writer = csv.writer(out, lineterminator="\n")
+    writer.writerows([FEED_COLUMNS, *rows])
+    (tmp_path / "preprocessing").mkdir()
+    (tmp_path / "preprocessing" / "big one+1.csv").write_text(out.getvalue(), newline="")
+    (tmp_path / "preprocessing" / "open.csv").write_text("﻿" + out.getvalue()[:-1], newline="")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    monkeypatch.setattr(csv_feed, "BLOCK_LINES", 7)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        files = spark.read.option("recursiveFileLookup", True).text(str(tmp_path))
+        assert files.rdd.getNumPartitions() > 10
+        lines = csv_feed.landed_lines(spark, str(tmp_path)).persist()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    text = out.getvalue().split("\n")
+    for name, want in (("big one+1.csv", text), ("open.csv", text[:-1])):
+        got = lines.where(f"file_path = 'preprocessing/{name}'").orderBy("line_no").collect()
+        assert [(r.line_no, r.line) for r in got] == list(enumerate(want, 1))
+    t = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
+    staged = csv_feed.stage_tolerant(lines, t).where("file_name = 'big one+1.csv'").orderBy("edi_order_number").collect()
+    assert [r.advertiser for r in staged] == [r[0] or None for r in rows]
+    lines.unpersist()
