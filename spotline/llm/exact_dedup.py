@@ -7,9 +7,9 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window as W, functions as F
 
-from .scratch import stored
+from .scratch import quoted, stored
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -174,6 +174,22 @@ def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def drop_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    gone = equal_text_groups(docs, id_col, text_col).where("not kept").select(id_col)
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    """One row of each group of equal texts, with all its columns, whatever ids the rows share."""
+    groups = stored(equal_text_groups(docs, id_col, text_col).select(quoted(id_col).alias("_id"), "kept", "text_sha256"),
+                    "text-groups")
+    white = WHITE_SPACE.decode()
+    content = F.translate(F.coalesce(quoted(text_col), F.lit("")), white, "")
+    rows = docs.withColumn("_sha256", F.sha2(F.encode(content, "UTF-8"), 256))
+    same = F.col("_sha256") == F.col("text_sha256")
+
+    def those_in(which: DataFrame, how: str, rows: DataFrame) -> DataFrame:
+        return rows.join(which, same & quoted(id_col).cast("bigint").eqNullSafe(F.col("_id")), how)
+
+    kept = those_in(groups.where("not kept"), "left_anti", rows)
+    # Rows that share the id that stays as well: rare, so only these are compared again.
+    repeated = groups.where("kept").groupBy("_id", "text_sha256").count().where("count > 1").drop("count")
+    if not repeated.isEmpty():
+        longest = W.partitionBy("_sha256").orderBy(F.length(text_col).desc_nulls_last(), text_col)
+        one = those_in(repeated, "left_semi", rows).withColumn("_n", F.row_number().over(longest)).where("_n = 1").drop("_n")
+        kept = those_in(repeated, "left_anti", kept).unionByName(one)
+    return kept.select(*map(quoted, docs.columns))

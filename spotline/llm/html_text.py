@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from .page_examples import LABELLED_PAGES
+from .scratch import quoted, with_computed
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
-                 r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
+#: A comment, declaration or tag.  A quote opens a value only after an equals sign.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|data-main)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)|(?=[\s/]|$))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -44,12 +46,15 @@ CUES = {
     "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner adsense",
     "comment": "comment comments disqus reply replies respond discussion",
     "share": "share sharing social follow",
+    "links": "",
     "main": "content article post entry story main text body",
 }
 KIND = {word: kind for kind, words in CUES.items() for word in words.split()}
 TAG_KIND = {"nav": "menu", "menu": "menu", "header": "head", "footer": "foot", "aside": "side", "article": "main",
             "main": "main", "form": "form", "button": "form", "select": "form", "label": "form", "fieldset": "form",
             "input": "form", "option": "form", "head": "hidden", "dialog": "notice"}
+#: An element is of the kind "links" if it holds this many and they make up most of its text.
+MANY_LINKS = 3
 #: The outermost elements are "framed" if an element within is marked as main text, else "alone".
 FEATURES = ("alone", "framed", "hidden", "form", *CUES)
 _INDEX = {f: i for i, f in enumerate(FEATURES)}
@@ -65,7 +70,7 @@ class Page:
     runs: list[tuple[int, str]] = field(default_factory=list)  # (element, text); element -1 ends a block
 
 
-def _features(tag: str, attributes: str) -> tuple[list[int], str | None]:
+def _features(tag: str, attributes: str, in_article: bool) -> tuple[list[int], str | None]:
     kinds, mark = set(), None
     if tag in TAG_KIND:
         kinds.add(TAG_KIND[tag])
@@ -78,56 +83,90 @@ def _features(tag: str, attributes: str) -> tuple[list[int], str | None]:
         elif tag not in ("html", "body"):
             words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
             kinds.update(KIND[w] for w in words if w in KIND)
+    if in_article:
+        kinds.discard("head")  # the article's own, with its title
     if len(kinds & set(CUES)) > 1:
         kinds.discard("main")  # "comment-content" is a comment
     return [_INDEX[k] for k in kinds], mark
 
 
-def parse_page(source: str) -> Page:
-    """Elements and text of a page; end tags that are missing or have no start do no harm."""
+def _find_links(page: Page, links: list[int]) -> None:
+    """Mark the elements whose text is for the most part that of several links."""
+    n = len(page.parents)
+    total, linked, count, is_link = [0] * n, [0] * n, [0] * n, bytearray(n)
+    for i in links:
+        is_link[i] = count[i] = 1
+    for element, text in page.runs:
+        if element >= 0:
+            total[element] += len(text.strip())
+    for i in range(n - 1, 0, -1):
+        p = page.parents[i]
+        linked[i] = total[i] if is_link[i] else linked[i]
+        total[p], linked[p], count[p] = total[p] + total[i], linked[p] + linked[i], count[p] + count[i]
+        if count[i] >= MANY_LINKS and 5 * linked[i] > 4 * total[i]:
+            page.features[i].append(_INDEX["links"])
+
+
+def parse_page(source: str, labelled: bool = False) -> Page:
+    """Elements and text of a page; end tags that are missing or have no start do no harm.
+
+    Only in a ``labelled`` page do marks of main text count.
+    """
     page = Page([-1], [[]], [0])
-    stack, tags, at, outer = [0], [""], 0, [0]
-    while m := TAG.search(source, at):
+    stack, tags, at, outer, links, last = [0], [""], 0, [0], [], source.rfind(">") + 1
+    n_open = Counter()
+    while m := TAG.search(source, at, last):
         if m.start() > at:
             page.runs.append((stack[-1], source[at:m.start()]))
         at = m.end()
-        tag = (m[2] or m[5] or "").lower()
+        tag = (m[2] or "").lower()
         if not tag:
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                at = len(source)
             continue
         if tag == "br":
             page.runs.append((stack[-1], " "))
             continue
         if tag not in INLINE:
             page.runs.append((-1, ""))
-        if m[1] or m[4]:
-            if tag in tags:
-                while tags.pop() != tag:
+        if m[1]:
+            if n_open[tag]:
+                while True:
                     stack.pop()
-                stack.pop()
+                    n_open[closed := tags.pop()] -= 1
+                    if closed == tag:
+                        break
             continue
         closes = CLOSES.get(tag, set()) | (set() if tag in INLINE else {"p"})
-        for k in range(len(tags) - 1, 0, -1):
+        for k in range(len(tags) - 1, 0, -1) if any(n_open[c] for c in closes) else ():
             if tags[k] in closes:
+                n_open.subtract(tags[k:])
                 del tags[k:], stack[k:]
                 break
             if tags[k] in CONTAINERS:
                 break
+        if m[3].endswith("/") and tag not in ("html", "body"):
+            continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
             at = end.end() if end else len(source)
             continue
-        own, mark = _features(tag, m[3] or m[6])
+        own, mark = _features(tag, m[3], bool(n_open["article"] or n_open["main"]))
         if tag in VOID:
             continue
         page.parents.append(stack[-1])
         page.features.append(own)
-        page.marks.append(page.marks[stack[-1]] if mark is None else int(mark))
+        page.marks.append(int(mark) if labelled and mark else page.marks[stack[-1]])
         stack.append(len(page.parents) - 1)
         tags.append(tag)
+        n_open[tag] += 1
+        if tag == "a":
+            links.append(stack[-1])
         if tag in ("html", "body"):
             outer.append(stack[-1])
-    if at < len(source):
-        page.runs.append((stack[-1], source[at:]))
+    if at < len(source):  # a tag that never ends is no text
+        page.runs.append((stack[-1], re.split(r"<[a-zA-Z/!?]", source[at:], maxsplit=1)[0]))
+    _find_links(page, links)
     framed = any(_INDEX["main"] in fs for fs in page.features)
     for i in outer:
         page.features[i] = [_INDEX["framed" if framed else "alone"]]
@@ -172,7 +211,7 @@ class TreeModel:
 def fit_model(pages: tuple[str, ...] | list[str] = LABELLED_PAGES, steps: int = 500, rate: float = 1.0,
               penalty: float = 0.01) -> TreeModel:
     """Train the potentials on labelled pages by ascending the likelihood of the labels (AdaGrad steps)."""
-    parsed = [parse_page(p) for p in pages]
+    parsed = [parse_page(p, labelled=True) for p in pages]
     model = TreeModel(np.zeros(len(FEATURES)), 0.0)
     own_size, tie_size = np.full(len(FEATURES), 1e-6), 1e-6
     for _ in range(steps):
@@ -214,13 +253,6 @@ def extract_main_text(pages: DataFrame, model: TreeModel | None = None, html_col
     replaced.  The default model is trained on the pages in ``page_examples``.
     """
     model = model or fit_model()
-    rest = pages.drop(text_col, html_col)
-
-    def run(batches):
-        for batch in batches:
-            text = [main_text(h.as_py(), model) for h in batch.columns[-1]]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(text, pa.string())],
-                                             [*batch.schema.names[:-1], text_col])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), f"`{text_col}` string"])
-    return pages.select(*rest.columns, F.col(html_col).alias("_html")).mapInArrow(run, schema)
+    return with_computed(pages, quoted(html_col), lambda: lambda rows: [pa.array(
+        [main_text(h.as_py(), model) for h in rows], pa.string())], {text_col: "string"}, (html_col,))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from .scratch import stored
 
-LEADING = 3
-LONG_LINE = 12
+LEADING = 2
+#: Lines of fewer tokens have no variable words.
+VARIED_LINE = 5
 
 
 def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -15,10 +16,10 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Per row of ``docs``: its id, the text without recurring template lines, n_lines and n_dropped.
 
     Lines go down a tree of fixed depth: by their number of tokens, then by
-    each of the first three.  Tokens with a digit are variable and count as
-    one.  At the leaf, lines belong to one template when the rest is the same,
-    or, from 12 tokens on, when one third of the rest is, so that words may vary
-    in the two others.  A template that ``min_docs`` documents or more hold is
+    each of the first two.  Tokens with a digit are variable and count as one.
+    At the leaf, lines belong to one template when the rest is the same, or,
+    from five tokens on, when two thirds of the rest are, so that words may vary
+    in the third one.  A template that ``min_docs`` documents or more hold is
     dropped from all but the one with the smallest id.  Blank lines stay, and
     so do lines of rows with a null id.  Rows that share an id are one document.
     A null text stays null and has no lines; an empty table gives no rows.
@@ -33,14 +34,13 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                       .alias("t")))
     n = F.size("t")
     rest = F.greatest(n - LEADING, F.lit(0))
-    third = F.floor(rest / 3).cast("int")
+    cuts = [F.lit(0), F.floor(rest / 3).cast("int"), F.floor(rest * 2 / 3).cast("int"), rest]
     leaf = F.xxhash64(n, F.slice("t", 1, LEADING))
-    part = lambda k, start, length: F.xxhash64(leaf, F.lit(k), F.slice("t", start, length))
-    whole = F.array(part(0, F.lit(LEADING + 1), rest))
-    thirds = F.array(part(1, F.lit(LEADING + 1), third), part(2, LEADING + 1 + third, third),
-                     part(3, LEADING + 1 + 2 * third, rest - 2 * third))
-    hashes = stored(tokens.where("t[0] <> ''").select(
-        "id", "key", "line", F.when(n >= LONG_LINE, thirds).otherwise(whole).alias("templates")), "line-templates")
+    thirds = F.array(*(F.xxhash64(F.slice("t", a + LEADING + 1, b - a)) for a, b in zip(cuts, cuts[1:])))
+    hashed = tokens.where("t[0] <> ''").select("id", "key", "line", n.alias("n"), leaf.alias("leaf"), thirds.alias("part"))
+    varied = F.array(*(F.xxhash64("leaf", F.lit(k), F.col("part")[(k + 1) % 3], F.col("part")[(k + 2) % 3]) for k in range(3)))
+    hashes = stored(hashed.select("id", "key", "line", F.when(F.col("n") >= VARIED_LINE, varied).otherwise(
+        F.array(F.xxhash64("leaf", "part"))).alias("templates")), "line-templates")
     each = hashes.select("id", "key", "line", F.explode("templates").alias("template"))
     holders = each.groupBy("template", "id").agg(F.lit(1)).groupBy("template")
     frequent = stored(holders.agg(F.count("*").alias("docs"), F.min("id").alias("first")).where(F.col("docs") >= min_docs)

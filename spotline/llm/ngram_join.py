@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F, Window as W
 
 from .components import connected_components
-from .scratch import stored
+from .scratch import quoted, stored
 
 CACHED_WORDS = 100_000
 COUNTED_AT_ONCE = 1 << 20
@@ -283,4 +283,4 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their group, with all their columns."""
     gone = near_duplicate_groups(docs, id_col, text_col).where(f"`{id_col}` <> component_id").select(id_col)
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    return docs.join(gone, id_col, "left_anti").select(*map(quoted, docs.columns))

@@ -32,4 +32,8 @@ LABELLED_PAGES = (
     """<html data-main="1"><body><div><h2>Letter</h2><p>Dear all.</p></div><div class="widget" data-main="0"><p>Weather</p>
     </div><div class="breadcrumb" data-main="0"><a href="/">Top</a></div><div class="alert" data-main="0">Maintenance
     tonight.</div><div class="related" data-main="0"><p>See also.</p></div></body></html>""",
+    """<html data-main="1"><body><div class="c1" data-main="0"><a href="/">Start</a> <a href="/a">Tales</a> <a href="/b">Songs</a>
+    <a href="/c">Maps</a></div><div class="c2"><h1>Old road</h1><p>The road ran <a href="/d">north</a>.</p><p>Few took it.</p>
+    </div><div class="c3" data-main="0"><ul><li><a href="/e">Older</a></li><li><a href="/f">Newer</a></li><li><a href="/g">All
+    </a></li></ul></div></body></html>""",
 )

@@ -69,13 +69,14 @@ def mix_sources(docs: DataFrame, levels: tuple[str, ...] = LEVELS, weights: dict
     (words).  See :func:`leaf_budgets` for the weights.  A leaf whose budget is
     more than its tokens is used whole several times, ``epochs`` at most.  The
     rest of a budget is the beginning of the leaf in an order drawn from
-    ``seed``: rows are taken while their tokens fit.  Rows with equal id and
-    text are taken or left together; rows without words stay with epoch 0.
+    ``seed``.  Near its end, rows that are too long for what is left are passed
+    over, so a leaf misses its budget by less than a usual row.  Rows with equal
+    id and text are taken or left together; rows without words stay with epoch 0.
 
     Rows are never sorted by leaf.  Tokens are summed for slices of the drawn
     order first, and only the slice in which a budget ends is looked at by row.
     """
-    new = ("epoch", "n_tokens", "_place", "_slice", "_full", "_end")
+    new = ("epoch", "n_tokens", "_place", "_slice", "_full", "_start", "_taken")
     rows = docs.drop(*new).withColumn("n_tokens", word_count(F.col(text_col)))
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 1)
     light = stored(rows.select(*levels, "n_tokens", place.alias("_place")), "token-counts")
@@ -101,16 +102,26 @@ def mix_sources(docs: DataFrame, levels: tuple[str, ...] = LEVELS, weights: dict
     last = (on_leaf(sums, leaves).withColumn("_before", F.sum("tokens").over(so_far) - F.col("tokens"))
             .where("_before <= _rest and _rest < _before + tokens")
             .select(*levels, F.col("_slice").alias("_last"), "_before", "_rest"))
-    in_slice = W.partitionBy(*levels).orderBy("_place").rangeBetween(W.unboundedPreceding, W.currentRow)
-    end = (on_leaf(light.where("n_tokens > 0"), last).where(cut == F.col("_last"))
-           .withColumn("_sum", F.col("_before") + F.sum("n_tokens").over(in_slice))
-           .groupBy(*levels).agg(F.max(F.when(F.col("_sum") <= F.col("_rest"), F.col("_place"))).alias("_end"),
-                                 F.first("_last").alias("_last")))
-    # Without a row that fits, the beginning ends before the slice.
-    start = F.shiftleft("_last", 63 - int(math.log2(slices))) - 1
-    ends = on_leaf(leaves.select(*levels, "_full"), end.select(*levels, F.coalesce("_end", start).alias("_end")), "left")
+    # The last slice in drawn order, row by row: each is taken if it fits into what is left then.
+    row = F.struct("_place", "tokens")
+    ahead = (on_leaf(light.where("n_tokens > 0"), last).where(cut == F.col("_last"))
+             .groupBy(*levels, "_place").agg(F.sum("n_tokens").alias("tokens"), F.first("_last").alias("_last"),
+                                             F.first(F.col("_rest") - F.col("_before")).alias("_left"))
+             .groupBy(*levels).agg(F.sort_array(F.collect_list(row)).alias("_rows"), F.first("_last").alias("_last"),
+                                   F.first("_left").cast("double").alias("_left")))
+    nothing = F.struct(F.col("_left").alias("left"), F.array().cast("array<bigint>").alias("taken"))
+    taken = F.aggregate("_rows", nothing, lambda at, r: F.when(
+        r["tokens"] <= at["left"],
+        F.struct((at["left"] - r["tokens"]).alias("left"), F.concat(at["taken"], F.array(r["_place"])).alias("taken"))
+    ).otherwise(at))
+    start = F.shiftleft("_last", 63 - int(math.log2(slices)))
+    ends = on_leaf(leaves.select(*levels, "_full"),
+                   ahead.select(*levels, start.alias("_start"), taken["taken"].alias("_taken")), "left")
     chosen = on_leaf(rows.withColumn("_place", place), stored(ends, "leaf-ends"), "left")
-    times = F.coalesce("_full", F.lit(0)) + F.coalesce((F.col("_place") <= F.col("_end")).cast("int"), F.lit(0))
+    # Places before the last slice need no look at the list.
+    more = F.when(F.col("_place") < F.col("_start"), 1).when(cut == F.shiftrightunsigned("_start", 63 - int(math.log2(slices))),
+                                                             F.array_contains("_taken", F.col("_place")).cast("int"))
+    times = F.coalesce("_full", F.lit(0)) + F.coalesce(more, F.lit(0))
     times = F.when(F.col("n_tokens") == 0, 1).otherwise(times)
     return (chosen.withColumn("epoch", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1))))
-            .drop("_place", "_full", "_end"))
+            .drop("_place", "_full", "_start", "_taken"))

@@ -41,7 +41,7 @@ def _runs(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(text: str) -> np.ndarray:
     """Hashes of all runs of sentences, in the order of :func:`_runs`."""
-    units = SENTENCE.findall(text)
+    units = SENTENCE.findall(text, 0, len(text.rstrip()))
     first, after = _runs(units)
     total = np.zeros(len(first), np.uint64)
     if not len(first):
@@ -72,7 +72,7 @@ def _cut(text: str, runs: list[int]) -> tuple[str, list[dict]]:
     """The text without the runs of these numbers, and the removed spans as code point offsets."""
     if not runs:
         return text, []
-    bounds = [m.span() for m in SENTENCE.finditer(text)]
+    bounds = [m.span() for m in SENTENCE.finditer(text, 0, len(text.rstrip()))]
     gone = np.zeros(len(bounds) + 1, bool)
     for first, after in zip(*(ends[runs].tolist() for ends in _runs([text[b:e] for b, e in bounds]))):
         gone[first:after] = True

@@ -34,6 +34,13 @@ def test_kept_rows_keep_their_columns(spark):
     assert got.columns == ["doc_id", "text", "kept"] and {r[0] for r in got.collect()} == {1, 3}
 
 
+def test_one_row_stays_whatever_the_ids(spark):
+    rows = [(1, "x y", None), (1, "x y", None), (1, "xy", True), (2, "xy", None), (None, "q", None), (None, "q", None),
+            (3, "other", None), (3, "x y", None), (None, "q ", None), (4, None, None), (5, "", None)]
+    got = drop_equal_texts(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted((tuple(r)[:2] for r in got), key=str) == [(1, "x y"), (3, "other"), (4, None), (None, "q ")]
+
+
 def test_empty_table(spark):
     assert equal_text_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 
@@ -13,7 +14,7 @@ def model():
 
 def test_learns_its_examples(model):
     for source in LABELLED_PAGES:
-        page = parse_page(source)
+        page = parse_page(source, labelled=True)
         assert [p > 0.5 for p in model.marginals(page)[0]] == [bool(m) for m in page.marks]
 
 
@@ -46,6 +47,25 @@ def test_main_text(model):
     assert main_text("<div>" * 3000 + "deep", model) == "deep"
 
 
+def test_odd_markup_loses_no_text(model):
+    """Pages made up for the test."""
+    assert main_text('<article><svg class="i"/><p data-main="home">One</p></article>', model) == "One"
+    assert main_text("<article><p class=a' >One</p><p>it's</p></article>", model) == "One\nit's"
+    assert main_text('<article><header class="entry-header"><h1>Title</h1></header><p>One.</p></article>', model) == "Title\nOne."
+    menu = "".join(f'<li><a href="/{w}">{w}</a></li>' for w in ("Start", "News", "Shop", "About us"))
+    page = f'<div class="c1"><ul>{menu}</ul></div><div class="c2"><h1>Fog</h1><p>Fog came in. It stayed.</p></div>'
+    assert main_text(page, model) == "Fog\nFog came in. It stayed."
+    assert main_text("<p>One</p>text <a href=", model) == "One\ntext"
+    assert main_text("<p>One</p><!-- a > b", model) == "One"
+
+
+def test_open_tags_and_deep_nesting_take_little_time(model):
+    began = time.process_time()
+    assert main_text("<a " * 50_000, model) == ""
+    assert main_text("<span>" * 20_000 + "deep" + "</b>" * 20_000, model) == "deep"
+    assert time.process_time() - began < 5
+
+
 def test_tables(spark, odd_dir):
     pages = spark.read.parquet(f"{odd_dir}/pages.parquet")
     got = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}

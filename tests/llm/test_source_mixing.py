@@ -21,3 +21,12 @@ def test_mixture_fills_its_budget_with_whole_epochs(spark):
     small = [r.epoch for r in got if r.source == "small"]
     assert max(small) >= 1 and small.count(0) == 200  # its weight is above its share of the tokens
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_long_documents_do_not_end_a_selection(spark):
+    """Many short texts and one that is too long for the budget: whatever the seed, the short ones fill it."""
+    rows = [(k, "word " * 20, "d", "en", "web") for k in range(50)] + [(50, "word " * 1500, "d", "en", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, lang string, source string")
+    for seed in range(4):
+        got = mix_sources(docs, share=0.4, epochs=1, seed=seed).collect()
+        assert 980 <= sum(r.n_tokens for r in got) <= 1000

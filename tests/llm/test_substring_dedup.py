@@ -1,4 +1,6 @@
-from spotline.llm.substring_dedup import drop_repeated_passages
+import time
+
+from spotline.llm.substring_dedup import drop_repeated_passages, span_hashes
 
 PASSAGE = "The first of three sentences stands here. The second one follows it at once. The third one ends it."
 
@@ -32,3 +34,9 @@ def test_passages_of_short_sentences(spark):
     rows = [(k, f"Start {k} here.\n{p}\nFinal {k} words.") for k, p in enumerate(p for p in passages for _ in "ab")]
     got = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {k: text if k % 2 == 0 else f"Start {k} here.\nFinal {k} words." for k, text in rows}
+
+
+def test_blanks_at_the_end_take_little_time():
+    began = time.process_time()
+    assert len(span_hashes("One two three. " * 9 + " " * 1_000_000)) and len(span_hashes(" " * 1_000_000)) == 0
+    assert time.process_time() - began < 5
