@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spotline.llm import byte_bpe, exact_dedup, ngram_join, queries, source_mixing, toxicity
-from spotline.llm.scratch import stored
+from spotline.llm.scratch import quoted, stored
 
 #: Part of all tokens that the mixture takes; what over-represented sources have beyond it is left out.
 MIXTURE_SHARE = 0.9
@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Leave out documents that the classifier chain finds toxic; low quality alone is no reason."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     chain = toxicity.fit_on_labels(docs, labels)
-    return toxicity.classify(docs, chain).where("not is_toxic").select(docs.columns)
+    return toxicity.classify(docs, chain).where("not is_toxic").select(*map(quoted, docs.columns))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,8 +36,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def balance_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draw the mixture by domain, language and source, each document once at most."""
-    named = docs.withColumn("domain", source_mixing.text_domain(F.col("text")))
-    return source_mixing.mix_sources(named, share=MIXTURE_SHARE, epochs=1).select(docs.columns)
+    domain = "domain"
+    while domain in docs.columns:
+        domain += "_"
+    named = docs.withColumn(domain, source_mixing.text_domain(F.col("text")))
+    return source_mixing.mix_sources(named, (domain, "lang", "source"), share=MIXTURE_SHARE,
+                                     epochs=1).select(*map(quoted, docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
