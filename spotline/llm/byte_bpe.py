@@ -24,8 +24,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 
 #: Bytes that a Python worker spends on pieces it has encoded, and token pairs it remembers; twice as much while it
 #: exchanges old ones for new ones.
-PIECE_BYTES = 16 << 20
-CACHED_PAIRS = 100_000
+PIECE_BYTES = 32 << 20
+CACHED_PAIRS = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

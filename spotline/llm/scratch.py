@@ -11,6 +11,10 @@ from ..session import conf_override, fresh_location
 
 #: Rows that Spark hands to Python at once; texts are long, and two tasks or more share an executor.
 BATCH_ROWS = 1000
+BATCH_BYTES = "4m"
+
+#: Bytes that a task gathers of a Parquet file before it writes them; by default it would hold 128 MB of texts.
+ROW_GROUP_BYTES = 16 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -22,8 +26,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_location(spark, name)
-    with conf_override(spark, spark__sql__execution__arrow__maxRecordsPerBatch=str(BATCH_ROWS)):
-        df.write.parquet(path)
+    with conf_override(spark, spark__sql__execution__arrow__maxRecordsPerBatch=str(BATCH_ROWS),
+                       spark__sql__execution__arrow__maxBytesPerBatch=BATCH_BYTES):
+        df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
