@@ -11,6 +11,14 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
+def in_zone(ts: Column, zone: str) -> Column:
+    """Wall-clock time (without a zone) of a timestamp instant in a named zone, whatever the session's zone.
+
+    ``EST`` is five hours behind UTC all year; ``America/New_York`` has summer time.
+    """
+    return F.convert_timezone(F.current_timezone(), F.lit(zone), ts.cast("timestamp_ntz"))
+
+
 def week_year(date: Column) -> Column:
     """Calendar year of the date (paired with the ISO week number on purpose)."""
     return F.year(date).cast("bigint")

@@ -16,9 +16,9 @@ from ..operators.corrections import correct_stored, corrections_by_order, resolv
 from ..operators.current import current_rows
 from ..operators.replace import remap_value
 from ..operators.sizing import release_sides
-from ..plans import analytics, audits, checks, facts, runs, totals
+from ..plans import analytics, audits, checks, facts, guard, runs, totals
 from ..schemas import (CORRECT_LINE_ITEM, DAG_ID, FACT_SCHEMA, PARTNER, STAGING_SCHEMA, WRONG_LINE_ITEM)
-from ..session import fresh_location
+from ..session import fresh_location, shared_root
 from ..sinks.tables import PartitionedTable
 from ..sources import tables as src
 from .upkeep import Store
@@ -331,6 +331,23 @@ def month_close_adjustments(spark: SparkSession, tables_dir: str, close_day: int
     return analytics.month_close_adjustments(_spot(spark, tables_dir), close_day)
 
 
+def guarded_refresh(spark: SparkSession, tables_dir: str, min_share: float = 0.5, fact: PartitionedTable | None = None,
+                    held: PartitionedTable | None = None) -> DataFrame:
+    """Store the fact without letting a few stray rows replace a date; what is held back is stored beside it.
+
+    Returns the decision on every delivery and date.
+    """
+    spot = _spot(spark, tables_dir)
+    shared_root(spark)
+    judged = guard.judged_dates(spot, min_share).checkpoint()
+    current, stray = guard.guarded_rows(spot, judged)
+    fact = fact or PartitionedTable(spark, "staged_fact", STAGING_SCHEMA, ("date",))
+    held = held or PartitionedTable(spark, "held_rows", STAGING_SCHEMA, ("date",))
+    fact.replace_dates(current, None, "date")
+    held.replace_dates(stray, None, "date")
+    return judged
+
+
 def correct_line_item_ids(spark: SparkSession, tables_dir: str, corrections: DataFrame | None = None,
                           partner: str = PARTNER) -> DataFrame:
     """Apply a list of ID corrections (old_id, new_id) to the stored fact and the partner's totals.

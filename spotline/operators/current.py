@@ -34,13 +34,13 @@ def current_rows(rows: DataFrame, order_cols: tuple[str, ...] = ("insertion_date
     """Rows of the owning file for each non-null date (plus NULL-date rows if asked).
 
     The owner map holds one row per distinct date, so it is broadcast after a
-    size check and the fact side is never shuffled for this step.
+    size check and the fact side is read once and never shuffled for this step.
     """
     owners = sized_broadcast(date_owners(rows, order_cols, date_col, file_col))
-    dated = rows.join(owners, [date_col, file_col], "left_semi")
     if keep_null_dates:
-        return dated.unionByName(rows.where(F.col(date_col).isNull()))
-    return dated
+        owned = rows.join(owners.withColumn("_owned", F.lit(True)), [date_col, file_col], "left")
+        return owned.where(F.col("_owned") | F.col(date_col).isNull()).select(*rows.columns)
+    return rows.join(owners, [date_col, file_col], "left_semi")
 
 
 def replayed_rows(rows: DataFrame, order_cols: tuple[str, ...] = ("insertion_datetime", "file_name"),

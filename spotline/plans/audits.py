@@ -39,7 +39,13 @@ def delivery_summary(spot: DataFrame) -> DataFrame:
 
 
 def duplicate_feed_rows(spot: DataFrame) -> DataFrame:
-    """Groups of staged rows identical in every column (NULL equals NULL) that occur twice or more."""
+    """Groups of staged rows identical in every column (NULL equals NULL) that occur twice or more.
+
+    Digests are counted first, so whole rows are grouped only where a digest repeats.
+    """
+    digest = F.xxhash64(*STAGING_COLUMNS)
+    repeated = sized_broadcast(spot.groupBy(digest.alias("_digest")).count().where("count > 1").select("_digest"))
+    spot = spot.join(repeated, digest == F.col("_digest"), "left_semi")
     return (spot.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2).select(*STAGING_COLUMNS, F.col("copies").cast("bigint")))
 

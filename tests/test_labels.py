@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from spotline.functions.labels import (advertiser_key, hour_of_day, iso_year, nfkc_fold, week_no, week_year,
+from spotline.functions.labels import (advertiser_key, hour_of_day, in_zone, iso_year, nfkc_fold, week_no, week_year,
                                        weekday_agrees)
 
 
@@ -40,3 +40,16 @@ def test_name_folding(spark):
     got = [tuple(r) for r in df.select(advertiser_key(F.col("a")), nfkc_fold(F.col("a"))).collect()]
     assert got == [("café co", "café  co"), ("café co", "café co"), (None, None),
                    ("ａbc", "abc")]
+
+
+def test_wall_clock_in_a_zone(spark):
+    row = spark.sql("select timestamp '2023-07-01 12:00:00Z' as july, timestamp '2023-01-01 12:00:00Z' as january")
+    for session_zone in ("UTC", "Asia/Tokyo"):
+        old = spark.conf.get("spark.sql.session.timeZone")
+        spark.conf.set("spark.sql.session.timeZone", session_zone)
+        try:
+            got = row.select(*(in_zone(F.col(c), z).alias(f"{c}{i}") for c in ("july", "january")
+                               for i, z in enumerate(("EST", "America/New_York")))).first()
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", old)
+        assert [t.hour for t in got] == [7, 8, 7, 7]
