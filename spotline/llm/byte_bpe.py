@@ -17,7 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .scratch import quoted, with_computed
+from .scratch import with_computed
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                  r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -189,7 +189,7 @@ def encode_text(docs: DataFrame, rank_file: str, text_col: str = "text", ids_col
 
         return compute
 
-    return with_computed(docs, quoted(text_col), prepare, {ids_col: "array<int>"}, (text_col,))
+    return with_computed(docs, text_col, prepare, {ids_col: "array<int>"}, (text_col,))
 
 
 def decode_ids(docs: DataFrame, rank_file: str, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:
@@ -201,7 +201,7 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_col: str = "ids", out_col: s
         return lambda rows: [pa.array([b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b""
                                        for ids in rows], pa.binary())]
 
-    return with_computed(docs, quoted(ids_col), prepare, {out_col: "binary"})
+    return with_computed(docs, ids_col, prepare, {out_col: "binary"})
 
 
 def ids_digest(ids: Column) -> Column:

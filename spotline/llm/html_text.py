@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .page_examples import LABELLED_PAGES
-from .scratch import quoted, with_computed
+from .scratch import with_computed
 
 #: A comment, declaration or tag.  A quote opens a value only after an equals sign.
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)>""", re.S)
@@ -254,5 +254,5 @@ def extract_main_text(pages: DataFrame, model: TreeModel | None = None, html_col
     """
     model = model or fit_model()
 
-    return with_computed(pages, quoted(html_col), lambda: lambda rows: [pa.array(
+    return with_computed(pages, html_col, lambda: lambda rows: [pa.array(
         [main_text(h.as_py(), model) for h in rows], pa.string())], {text_col: "string"}, (html_col,))

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from .scratch import quoted, with_computed
+from .scratch import quoted, stored, with_computed
 from .toxicity import fit_logistic
 
 BUCKETS = 1 << 16
@@ -176,7 +176,8 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 [*rows.columns, *(pa.array([f[k] for f in found], pa.binary()) for k in range(2))],
                 ["id", "y", "buckets", "counts"])
 
-    table = drawn.mapInArrow(features, "id long, y int, buckets binary, counts binary").toArrow().sort_by("id")
+    found = stored(drawn.mapInArrow(features, "id long, y int, buckets binary, counts binary"), "subword-counts")
+    table = found.toArrow().sort_by("id")
     rows = [(np.frombuffer(b, np.uint16).astype(np.int64), np.frombuffer(c, np.float32), y)
             for b, c, y in zip(*(table.column(c).to_pylist() for c in ("buckets", "counts", "y")))]
     return train(rows, languages, packed)
@@ -204,5 +205,5 @@ def detect_languages(docs: DataFrame, model: LanguageModel, text_col: str = "tex
 
         return compute
 
-    return with_computed(docs, quoted(text_col).cast("string"), prepare,
+    return with_computed(docs, text_col, prepare,
                          {"lang_pred": "string", "score": "double", "is_reliable": "boolean"}, (text_col,))

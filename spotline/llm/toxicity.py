@@ -21,6 +21,8 @@ from .scratch import quoted, stored, with_computed
 WORD = re.compile(r"\w+")
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 FOLDS = 5
+#: A batch of texts has a few hundred different cues for each of them.
+TEXTS_AT_ONCE = 200
 
 
 def cue_counts(text: str | None, known=None) -> Counter:
@@ -137,7 +139,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], i
         return Chain(categories, Cues([]), [np.zeros(1 + k, np.float32) for k in range(len(ys))], [1.0] * len(ys))
     found = rows.mapInArrow(counts, schema).groupBy("cue").agg(
         *(F.sum(c).alias(c) for c in ("n", *(f"n{y}" for y in ys))))
-    found = stored(found.where("n >= 3"), "cues")
+    found = stored(found.where("n >= 3"), "cues", TEXTS_AT_ONCE)
     scores = []
     for y, total in zip(ys, n_of):  # chi-squared statistic of the cue and the category
         expected = F.col("n") * (total / n_all)
@@ -154,8 +156,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], i
                 ["_id", "x", *ys])
 
     id_type = drawn.schema["_id"].dataType.simpleString()
-    table = rows.mapInArrow(features, f"_id {id_type}, x binary, " + ", ".join(f"{y} int" for y in ys)).toArrow()
-    table = table.sort_by("_id")
+    schema = f"_id {id_type}, x binary, " + ", ".join(f"{y} int" for y in ys)
+    table = stored(rows.mapInArrow(features, schema), "cue-features", TEXTS_AT_ONCE).toArrow().sort_by("_id")
     x = np.frombuffer(b"".join(table.column("x").to_pylist()), np.float32).reshape(table.num_rows, len(cues.index))
     fold = np.arange(len(x)) % FOLDS
     weights, thresholds = [], []
@@ -185,7 +187,7 @@ def classify(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFrame
             out[at:at + 1000] = chain.probabilities(texts.slice(at, 1000).to_pylist())
         return map(pa.array, out.T.copy())
 
-    scored = with_computed(docs, quoted(text_col), lambda: compute, {p: "double" for p in ps},
+    scored = with_computed(docs, text_col, lambda: compute, {p: "double" for p in ps},
                            tuple(f"is_{c}" for c in chain.categories))
     return scored.withColumns({f"is_{c}": F.col(p) > t for c, p, t in zip(chain.categories, ps, chain.thresholds)})
 
