@@ -16,6 +16,9 @@ from spotline.llm.scratch import quoted, stored
 #: Part of all tokens that the mixture takes; what over-represented sources have beyond it is left out.
 MIXTURE_SHARE = 0.9
 
+#: Documents that go to Python at once; tasks of all stages share the executors' memory.
+TEXTS_AT_ONCE = 200
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the classifier chain finds toxic; low quality alone is no reason."""
@@ -68,5 +71,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``tables_dir``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name)
+        docs = stored(stage(spark, docs, tables_dir), name, TEXTS_AT_ONCE)
     return docs
