@@ -102,6 +102,11 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def delivery_folder(path: Column, prefix: str = DEFAULT_PREFIX) -> Column:
+    """The folder directly under ``prefix`` that holds the file; empty for a file in none."""
+    return F.regexp_extract(F.substring(path, len(prefix) + 1, 1_000_000), "^([^/]*)/", 1)
+
+
 def delivery_files(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """One row per file a load under ``prefix`` reads: path, base name, header line, line count."""
     files = select_files(lines, prefix)
@@ -237,11 +242,15 @@ def _any_bad() -> Column:
     return bad
 
 
+def tolerant_rows(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Convertible rows of every selected file, bound by header name, with the file's path."""
+    return bound_rows(lines, prefix).where(~_any_bad()).select(*[_typed(c) for c in FEED_COLUMNS], "file_path")
+
+
 def stage_tolerant(lines: DataFrame, scan_time: datetime, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Convertible rows of every selected file, bound by header name, with file name and scan time."""
-    rows = bound_rows(lines, prefix).where(~_any_bad())
-    return rows.select(*[_typed(c) for c in FEED_COLUMNS], base_name(F.col("file_path")).alias("file_name"),
-                       F.lit(scan_time).cast("timestamp").alias("insertion_datetime"))
+    """As :func:`tolerant_rows`, with file name and scan time."""
+    return tolerant_rows(lines, prefix).select(*FEED_COLUMNS, base_name(F.col("file_path")).alias("file_name"),
+                                               F.lit(scan_time).cast("timestamp").alias("insertion_datetime"))
 
 
 def quarantine(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
