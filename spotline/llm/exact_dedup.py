@@ -16,6 +16,9 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Distinct text that a task holds before it passes it on.
 LOCAL_BYTES = 16 << 20
 
+#: Tasks that share the buckets; beyond that number a task takes several, one after the other.
+MOST_TASKS = 10_000
+
 _PRINTS = "id bigint, length bigint, bytes bigint, digest binary"
 _COPIES = "bucket int, digest binary, content binary, copies bigint, length bigint, keep_id bigint"
 _CLASSES = "digest binary, group_size bigint, keep_id bigint"
@@ -108,24 +111,33 @@ def _local_copies(starts: np.ndarray):
 
 
 def _bucket_classes(batches):
-    table, rows = ContentTable(), []
+    """Classes of equal contents, bucket by bucket; the rows of a bucket follow each other."""
+    def classes(rows):
+        return pa.RecordBatch.from_arrays(
+            [pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int64()),
+             pa.array([r[2][1] for r in rows], pa.int64())], ["digest", "group_size", "keep_id"])
+
+    table, rows, bucket = ContentTable(), [], None
     for batch in batches:
         for r in batch.to_pylist():
+            if r["bucket"] != bucket:
+                if rows:
+                    yield classes(rows)
+                table, rows, bucket = ContentTable(), [], r["bucket"]
             e = table.entry(int.from_bytes(r["digest"][:8], "big"), r["content"])
             if e == len(rows):
                 rows.append([r["digest"], r["copies"], (r["length"], r["keep_id"])])
             else:
                 rows[e][1] += r["copies"]
                 rows[e][2] = _better(rows[e][2], (r["length"], r["keep_id"]))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int64()),
-         pa.array([r[2][1] for r in rows], pa.int64())], ["digest", "group_size", "keep_id"])
+    if rows:
+        yield classes(rows)
 
 
 def bucket_starts(prints: DataFrame, bucket_bytes: int) -> np.ndarray:
     """Smallest 64-bit key of each bucket, split level by level until its distinct texts fit ``bucket_bytes``.
 
-    The driver holds one number per bucket.  A bucket with a single text is not
+    The driver holds one number (8 bytes) per bucket.  A bucket with a single text is not
     split further.
     """
     texts = prints.groupBy("digest").agg(F.max("bytes").alias("bytes"))
@@ -134,23 +146,23 @@ def bucket_starts(prints: DataFrame, bucket_bytes: int) -> np.ndarray:
     total = texts.agg(F.sum("bytes")).first()[0] or 0
     partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = max(1, math.ceil(math.log2(max(partitions, 2 * total / bucket_bytes))))
-    starts = {b << (64 - bits) for b in range(1 << bits)}
+    starts = [np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)]
     full = texts
     while bits < 60:
         part = F.shiftrightunsigned("key", 64 - bits)
         large = (full.groupBy(part.alias("part")).agg(F.sum("bytes").alias("bytes"), F.count("*").alias("n"))
                  .where((F.col("bytes") > bucket_bytes) & (F.col("n") > 1)).select("part"))
-        parts = [r["part"] for r in large.toLocalIterator()]
-        if not parts:
+        parts = large.toArrow().column("part").to_numpy().astype(np.uint64)
+        if not len(parts):
             break
         full = full.join(large.withColumnRenamed("part", "_part"), part == F.col("_part"), "left_semi")
-        starts |= {(2 * p + 1) << (63 - bits) for p in parts}
+        starts.append((2 * parts + 1) << np.uint64(63 - bits))
         bits += 1
-    return np.array(sorted(starts), np.uint64)
+    return np.sort(np.concatenate(starts))
 
 
 def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      bucket_bytes: int = 64 << 20) -> DataFrame:
+                      bucket_bytes: int = 64 << 20, tasks: int = MOST_TASKS) -> DataFrame:
     """Per row of ``docs``: its id, keep_id, group_size, kept and text_sha256.
 
     Texts are equal when they are identical without ASCII white space; null
@@ -160,13 +172,17 @@ def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Copies are joined within each batch first.  The remaining texts go to
     buckets of the hash, small enough for one task's table; Spark's shuffle
-    files hold the buckets, so a lost executor only repeats its own.
+    files hold the buckets, so a lost executor only repeats its own.  Where there
+    are more buckets than ``tasks``, each task sorts its rows by bucket, spilling
+    them to disk, and then fills one table after the other.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     prints = stored(texts.mapInArrow(_fingerprints, _PRINTS), "text-digests")
     starts = bucket_starts(prints, bucket_bytes)
     copies = texts.mapInArrow(_local_copies(starts), _COPIES)
-    classes = stored(copies.repartitionById(len(starts), F.col("bucket"))
+    tasks = min(tasks, len(starts))
+    task = F.floor(F.col("bucket").cast("bigint") * tasks / len(starts)).cast("int")
+    classes = stored(copies.repartitionById(tasks, task).sortWithinPartitions("bucket")
                      .mapInArrow(_bucket_classes, _CLASSES), "text-classes")
     return prints.join(classes, "digest").select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 SAMPLE_PER_RANGE = 40
+#: Bounds what the driver samples and every task knows; larger ranges are sorted on disk.
+MOST_RANGES = 10_000
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -50,7 +52,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
     keep = [f.name for f in pages.schema if f.name not in new]
     urls = pages.select(F.struct(*keep).alias("row"), host.alias("host"), path.alias("path"),
                         F.xxhash64(*keep).alias("h")).withColumn("key", host_key(F.col("host")))
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), urls.rdd.getNumPartitions())
+    ranges = min(MOST_RANGES, max(int(spark.conf.get("spark.sql.shuffle.partitions")), urls.rdd.getNumPartitions()))
     sample = (urls.select("key", "h").orderBy(F.xxhash64("h"), "key", "h").limit(SAMPLE_PER_RANGE * ranges).toArrow())
     drawn = sorted(zip(sample.column("key").to_pylist(), sample.column("h").to_pylist()))
     cuts = [drawn[len(drawn) * k // ranges] for k in range(1, ranges)] if drawn else []

@@ -54,6 +54,12 @@ def test_large_buckets_are_split(spark):
     assert got.count() == 3000 and got.where("not kept").count() == 0
 
 
+def test_a_task_takes_several_buckets(spark):
+    rows = [(i, "word " * (i % 500), None) for i in range(2000)]
+    got = equal_text_groups(spark.createDataFrame(rows, SCHEMA).repartition(5), bucket_bytes=10_000, tasks=3)
+    assert sorted(map(tuple, got.collect()), key=repr) == expected(rows)
+
+
 def test_table_tells_equal_hashes_apart():
     table = ContentTable()
     assert [table.entry(5, c) for c in (b"a", b"b", b"a")] == [0, 1, 0]
