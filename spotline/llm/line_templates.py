@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from .scratch import stored
 
+#: A word with a digit, from its beginning, and white space other than one blank within a line.
+NUMBERED_WORD = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
+WIDE_SPACE = r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]"
+
 LEADING = 2
 #: Lines of fewer tokens have no variable words.
 VARIED_LINE = 5
@@ -29,15 +33,16 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = F.split(F.col("text"), "\n")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.xxhash64(id_col, text_col).alias("key"))
-    tokens = (texts.where("id is not null").select("id", "key", F.posexplode(lines).alias("line", "raw"))
-              .select("id", "key", "line", F.split(F.trim(F.regexp_replace("raw", r"[^\s]*[0-9][^\s]*", "0")), r"\s+")
-                      .alias("t")))
+    plain = F.regexp_replace(F.regexp_replace("text", NUMBERED_WORD, "0"), WIDE_SPACE, " ")
+    # Blank lines are told by the line, not by its tokens: Spark would split each line twice.
+    tokens = (texts.where("id is not null").select("id", "key", F.posexplode(F.split(plain, "\n")).alias("line", "plain"))
+              .where(F.trim("plain") != "").select("id", "key", "line", F.split(F.trim("plain"), " ").alias("t")))
     n = F.size("t")
     rest = F.greatest(n - LEADING, F.lit(0))
     cuts = [F.lit(0), F.floor(rest / 3).cast("int"), F.floor(rest * 2 / 3).cast("int"), rest]
     leaf = F.xxhash64(n, F.slice("t", 1, LEADING))
     thirds = F.array(*(F.xxhash64(F.slice("t", a + LEADING + 1, b - a)) for a, b in zip(cuts, cuts[1:])))
-    hashed = tokens.where("t[0] <> ''").select("id", "key", "line", n.alias("n"), leaf.alias("leaf"), thirds.alias("part"))
+    hashed = tokens.select("id", "key", "line", n.alias("n"), leaf.alias("leaf"), thirds.alias("part"))
     varied = F.array(*(F.xxhash64("leaf", F.lit(k), F.col("part")[(k + 1) % 3], F.col("part")[(k + 2) % 3]) for k in range(3)))
     hashes = stored(hashed.select("id", "key", "line", F.when(F.col("n") >= VARIED_LINE, varied).otherwise(
         F.array(F.xxhash64("leaf", "part"))).alias("templates")), "line-templates")

@@ -51,6 +51,7 @@ def expected(rows, min_docs=3):
 
 def test_equals_brute_force(spark):
     draw = random.Random(2)
-    rows = [(i, "\n".join(" ".join(draw.choices(["a", "b", "c1", "d22"], k=draw.randrange(8))) for _ in range(5))) for i in range(60)]
+    rows = [(i, "\n".join(draw.choice([" ", "  ", "\t", "\r"]).join(draw.choices(["a", "b", "c1", "2d2x", ""], k=draw.randrange(8)))
+                          for _ in range(5))) for i in range(60)]
     got = drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
     assert {r.doc_id: r.text for r in got} == expected(rows)
