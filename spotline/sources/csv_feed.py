@@ -295,9 +295,12 @@ def bad_value_profile(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
 
 
 def header_groups(lines: DataFrame, feed_columns: tuple[str, ...] = FEED_COLUMNS) -> DataFrame:
-    """Distinct header layouts of the .csv files with file counts, missing and extra feed columns."""
+    """Distinct header layouts of the .csv files with file counts, missing and extra feed columns.
+
+    Names are taken as they stand between the commas, trimmed and lower-cased, quotes included.
+    """
     csv = lines.where(F.col("file_path").rlike(r"\.csv$") & (F.col("line_no") == 1))
-    layouts = csv.select(header_layout(F.col("line")).alias("columns"))
+    layouts = csv.select(F.transform(F.split("line", ","), lambda name: F.lower(F.trim(name))).alias("columns"))
     feed = F.array(*[F.lit(c) for c in feed_columns])
     g = layouts.groupBy("columns").agg(F.count(F.lit(1)).cast("bigint").alias("n_files"))
     return g.select("columns", "n_files",

@@ -185,3 +185,10 @@ def test_one_file_read_by_many_tasks(spark, tmp_path, monkeypatch):
     staged = csv_feed.stage_tolerant(lines, t).where("file_name = 'big one+1.csv'").orderBy("edi_order_number").collect()
     assert [r.advertiser for r in staged] == [r[0] or None for r in rows]
     lines.unpersist()
+
+
+def test_header_groups_take_names_as_they_stand(spark):
+    lines = _lines_df(spark, {"preprocessing/a.csv": [" Advertiser,DATE"], "preprocessing/b.csv": ["advertiser, date "],
+                              "preprocessing/c.csv": ['"date",other']})
+    got = {tuple(r["columns"]): (r["n_files"], len(r["missing"]), r["extra"]) for r in csv_feed.header_groups(lines).collect()}
+    assert got == {("advertiser", "date"): (2, 9, []), ('"date"', "other"): (1, 11, ['"date"', "other"])}
