@@ -85,12 +85,15 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Truncate and load (every partition is replaced)."""
-        with conf_override(self.spark, spark__sql__sources__partitionOverwriteMode="static"):
-            self._aligned(rows).write.insertInto(self.name, overwrite=True)
+        self._insert_over(rows, "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Dynamic partition overwrite: only partitions that receive rows are rewritten."""
-        with conf_override(self.spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
+        self._insert_over(rows, "dynamic")
+
+    def _insert_over(self, rows: DataFrame, mode: str) -> None:
+        # The rows of a micro-batch belong to the stream's own session, whose settings count for their write.
+        with conf_override(rows.sparkSession, spark__sql__sources__partitionOverwriteMode=mode):
             self._aligned(rows).write.insertInto(self.name, overwrite=True)
 
     def drop_partitions(self, specs: list[dict]) -> None:

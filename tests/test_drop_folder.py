@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spotline.schemas import FEED_COLUMNS, FEED_SCHEMA
+from spotline.session import conf_override
 from spotline.streaming.drop_folder import PartFileFact, refresh_from_drop_folder
 
 from .helpers import spark_rows
@@ -62,6 +63,15 @@ def test_waves_in_any_order_give_the_same_fact(spark, waves):
     assert [tuple(r)[:3] for r in log.collect()] == [("IO-1", date(2023, 1, 2), "b_1.csv")]
 
 
+def test_waves_add_up_in_a_session_that_overwrites_whole_tables_by_default(spark):
+    place = tempfile.mkdtemp(prefix="waves-")
+    with conf_override(spark, spark__sql__sources__partitionOverwriteMode="static"):
+        for wave in (PARTS[:3], PARTS[3:]):
+            _land(f"{place}/drop", wave)
+            fact = refresh_from_drop_folder(spark, f"{place}/drop", checkpoint=f"{place}/progress")
+    assert _rows(fact) == WANT
+
+
 def test_a_stopped_run_changes_nothing_until_it_is_repeated(spark, monkeypatch):
     def rows(delivery, imps):
         # One made-up row that holds little but its date and impressions.
