@@ -81,7 +81,8 @@ def numbered_lines(lines: DataFrame, root: str) -> DataFrame:
                         F.col("value").alias("line")).checkpoint()
     blocks = (read.groupBy("file_path", "_block")
               .agg(F.count("*").alias("_n"), F.min("_place").alias("_first"), F.max("_size").alias("_size"),
-                   F.sum(F.octet_length("line") + 1).alias("_bytes")))
+                   F.sum(F.octet_length("line") + 1).alias("_bytes"))
+              .checkpoint())  # Every parse step reads these few rows; their plan would be repeated in each.
     earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select("file_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     numbered = read.join(sized_broadcast(starts), ["file_path", "_block"]).select(

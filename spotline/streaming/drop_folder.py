@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from ..operators.sizing import sized_broadcast
 from ..plans import facts
 from ..schemas import FEED_COLUMNS, FEED_SCHEMA
-from ..session import fresh_location
+from ..session import fresh_location, shared_root
 from ..sinks.keyed import KeyedLog
 from ..sinks.tables import PartitionedTable
 from ..sources import csv_feed
@@ -46,17 +46,17 @@ class PartFileFact:
         """Add rows (feed columns, file_name, insertion_datetime, delivery) under the name of the run that brought them.
 
         Dated rows older than what the fact holds for their date are logged but not stored.
+        The rows are written to the shared folder first: the long plan that parses them would
+        otherwise be part of each plan below, several times, and fill the driver's memory.
         """
-        rows = rows.persist()
-        try:
-            both = rows.select("date", "delivery").distinct().unionByName(self.held.read().select("date", "delivery"))
-            current = rows.join(sized_broadcast(newest_deliveries(both)), ["date", "delivery"], "left_semi")
-            kept = current.unionByName(rows.where("date is null")).withColumn("added_by", F.lit(run))
-            self.rows.overwrite_partitions(kept)
-            self.log.put(facts.unkeyed_log_scan_time(rows), run)
-            self.held.put(kept.select("date", "delivery", "added_by").distinct(), run)
-        finally:
-            rows.unpersist()
+        shared_root(rows.sparkSession)
+        rows = rows.checkpoint()
+        both = rows.select("date", "delivery").distinct().unionByName(self.held.read().select("date", "delivery"))
+        current = rows.join(sized_broadcast(newest_deliveries(both)), ["date", "delivery"], "left_semi")
+        kept = current.unionByName(rows.where("date is null")).withColumn("added_by", F.lit(run))
+        self.rows.overwrite_partitions(kept)
+        self.log.put(facts.unkeyed_log_scan_time(rows), run)
+        self.held.put(kept.select("date", "delivery", "added_by").distinct(), run)
 
     def read(self) -> DataFrame:
         """Feed columns and delivery: each date's rows of its newest delivery, and all rows without a date."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spotline.schemas import FEED_COLUMNS, FEED_SCHEMA
 from spotline.session import conf_override
+from spotline.sinks.tables import PartitionedTable
 from spotline.streaming.drop_folder import PartFileFact, refresh_from_drop_folder
 
 from .helpers import spark_rows
@@ -92,3 +93,18 @@ def test_a_stopped_run_changes_nothing_until_it_is_repeated(spark, monkeypatch):
     fact.add(rows("02", 2), "run-1")
     assert [(r["impressions"], r["delivery"]) for r in fact.read().collect()] == [(2, "02")]
     assert fact.log.read().count() == 2
+
+
+def test_stored_rows_come_without_the_plan_that_parsed_them(spark, monkeypatch):
+    plans = []
+    write = PartitionedTable.overwrite_partitions
+
+    def noted(table, rows):
+        plans.append(rows._jdf.queryExecution().toString())
+        write(table, rows)
+
+    monkeypatch.setattr(PartitionedTable, "overwrite_partitions", noted)
+    place = tempfile.mkdtemp(prefix="waves-")
+    _land(f"{place}/drop", PARTS)
+    assert _rows(refresh_from_drop_folder(spark, f"{place}/drop", checkpoint=f"{place}/progress")) == WANT
+    assert len(plans) == 3 and not any("regexp_extract_all" in plan for plan in plans)
