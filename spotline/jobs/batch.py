@@ -345,6 +345,7 @@ def guarded_refresh(spark: SparkSession, tables_dir: str, min_share: float = 0.5
     held = held or PartitionedTable(spark, "held_rows", STAGING_SCHEMA, ("date",))
     fact.replace_dates(current, None, "date")
     held.replace_dates(stray, None, "date")
+    release_sides()
     return judged
 
 

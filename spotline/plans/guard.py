@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..operators.sizing import sized_broadcast
 
 def judged_dates(spot: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Per delivery and date: rows in the fact just before, rows delivered, and whether they are accepted.
@@ -43,5 +44,6 @@ def guarded_rows(spot: DataFrame, judged: DataFrame) -> tuple[DataFrame, DataFra
             .agg(F.max(F.struct("loaded", "file_name"))["file_name"].alias("file_name")))
     fate = (judged.join(last.withColumn("_last", F.lit(True)), ["date", "file_name"], "left")
             .select("date", "file_name", "_last", (~F.col("accepted")).alias("_held")))
-    rows = spot.join(fate, ["date", "file_name"], "left")
+    # One row per delivery and date: a lookup, so that the staged rows stay where they are.
+    rows = spot.join(sized_broadcast(fate), ["date", "file_name"], "left")
     return (rows.where("_last or date is null").select(*spot.columns), rows.where("_held").select(*spot.columns))

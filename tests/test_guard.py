@@ -6,7 +6,7 @@ import datetime as dt
 import random
 
 from spotline.jobs import batch
-from spotline.plans import facts
+from spotline.plans import facts, guard
 from spotline.schemas import STAGING_SCHEMA
 from spotline.sinks.tables import PartitionedTable
 
@@ -53,3 +53,10 @@ def test_matches_applying_one_by_one(spark, tmp_path):
 def test_first_delivery_of_a_date_is_accepted(spark, small_dir):
     got = batch.guarded_refresh(spark, small_dir)
     assert got.where("fact_rows = 0 and not accepted").count() == 0 and got.where("not accepted").count() > 0
+
+
+def test_staged_rows_are_not_shuffled_to_learn_their_fate(spark, small_dir):
+    spot = spark.read.parquet(f"{small_dir}/spot_impressions.parquet")
+    for rows in guard.guarded_rows(spot, guard.judged_dates(spot).checkpoint()):
+        rows.count()
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
