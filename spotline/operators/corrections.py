@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from ..schemas import CORRECT_LINE_ITEM, WRONG_LINE_ITEM
 from ..session import shared_root
 from ..sinks.tables import PartitionedTable
-from .sizing import sized_broadcast
+from .sizing import measured_side
 
 
 def resolve_corrections(corrections: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def corrections_by_order(rows: DataFrame) -> DataFrame:
 def correct_stored(table: PartitionedTable, column: str, resolved: DataFrame, scope: dict | None = None) -> None:
     """Replace listed IDs in a stored table; only partitions that hold one are rewritten, and nothing is summed again."""
     kind = table.schema[column].dataType
-    side = sized_broadcast(resolved.select(F.col("old_id").cast(kind).alias(column), F.col("final_id").cast(kind).alias("_final")))
+    side, in_place = measured_side(resolved.select(F.col("old_id").cast(kind).alias(column),
+                                                   F.col("final_id").cast(kind).alias("_final")))
 
     def within(stored: DataFrame) -> DataFrame:
         for name, value in (scope or {}).items():
@@ -62,4 +63,4 @@ def correct_stored(table: PartitionedTable, column: str, resolved: DataFrame, sc
         return stored.join(side, column, "left").withColumn(column, F.coalesce("_final", column))
 
     # A partition lies within the scope or outside it, as the scope names partition columns.
-    table.rewrite_holding(lambda stored: within(stored).join(side, column, "left_semi"), corrected)
+    table.rewrite_holding(lambda stored: within(stored).join(side, column, "left_semi"), corrected, in_place)

@@ -23,10 +23,18 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     the join.  Beyond the bounds the join shuffles.  Sides stay cached until
     :func:`release_sides` is called, which jobs do once their writes are done.
     """
+    side, fits = measured_side(df, max_rows, max_bytes)
+    return side
+
+
+def measured_side(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                  max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """As :func:`sized_broadcast`, and whether the side is broadcast, so that the rows joined to it stay in place."""
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     _held.append(kept)
     n, size = kept.limit(max_rows + 1).agg(F.count("*"), F.sum(_row_bytes(kept))).first()
-    return F.broadcast(kept) if n <= max_rows and (size or 0) <= max_bytes else kept
+    fits = n <= max_rows and (size or 0) <= max_bytes
+    return (F.broadcast(kept) if fits else kept), fits
 
 
 def _row_bytes(df: DataFrame) -> Column:

@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from ..operators.sizing import sized_broadcast
 from ..session import conf_override, fresh_location
 
+#: Partitions that a task writes at a time without sorting its rows; it sorts the rest.
+OPEN_FILES = "20"
+
 
 def _sql_literal(value, dtype: T.DataType) -> str:
     if value is None:
@@ -71,9 +74,9 @@ class PartitionedTable:
         return self.spark.table(self.name).select(*[f.name for f in self.schema.fields])
 
     # -- writing -------------------------------------------------------------
-    def _aligned(self, rows: DataFrame) -> DataFrame:
+    def _aligned(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         out = rows.select(*[F.col(c).cast(self._types[c]).alias(c) for c in self.stored_columns])
-        if self.partition_cols:
+        if self.partition_cols and rebalance:
             # Rebalance on the partition columns: adaptive execution coalesces small
             # partitions into few files and splits a large one into advisory-size
             # pieces, so one big date never lands in a single task.
@@ -91,10 +94,10 @@ class PartitionedTable:
         """Dynamic partition overwrite: only partitions that receive rows are rewritten."""
         self._insert_over(rows, "dynamic")
 
-    def _insert_over(self, rows: DataFrame, mode: str) -> None:
+    def _insert_over(self, rows: DataFrame, mode: str, rebalance: bool = True, **conf: str) -> None:
         # The rows of a micro-batch belong to the stream's own session, whose settings count for their write.
-        with conf_override(rows.sparkSession, spark__sql__sources__partitionOverwriteMode=mode):
-            self._aligned(rows).write.insertInto(self.name, overwrite=True)
+        with conf_override(rows.sparkSession, spark__sql__sources__partitionOverwriteMode=mode, **conf):
+            self._aligned(rows, rebalance).write.insertInto(self.name, overwrite=True)
 
     def drop_partitions(self, specs: list[dict]) -> None:
         """Empty each listed partition with a static overwrite that writes no rows.
@@ -151,15 +154,19 @@ class PartitionedTable:
     def rewrite_where(self, predicate, update) -> None:
         """Rewrite only the partitions holding rows that match ``predicate``.
 
-        ``update`` maps the stored DataFrame to its corrected form.  The
+        ``update`` maps the stored DataFrame to its corrected form, row by row.  The
         affected partitions are found first, then read, updated and overwritten
         dynamically; other partitions are not touched.  A dynamic overwrite writes
         all new files before it replaces the ones it reads.
         """
-        self.rewrite_holding(lambda stored: stored.where(predicate), update)
+        self.rewrite_holding(lambda stored: stored.where(predicate), update, in_place=True)
+
+    def rewrite_holding(self, find, update, in_place: bool = False) -> None:
+        """As :meth:`rewrite_where`, for the partitions of the rows that ``find`` picks from the stored ones.
 
-    def rewrite_holding(self, find, update) -> None:
-        """As :meth:`rewrite_where`, for the partitions of the rows that ``find`` picks from the stored ones."""
+        ``in_place`` says that ``update`` leaves each row in the task that read it.  Stored files hold one
+        partition each, so a task then writes the few partitions it read, without a shuffle or a sort.
+        """
         stored = self.spark.table(self.name)
         hit = find(stored).select(*[F.col(c).alias(f"_hit_{c}") for c in self.partition_cols]).distinct()
         cond = None
@@ -171,6 +178,9 @@ class PartitionedTable:
         if side.isEmpty():
             # Nothing to correct (the usual case once new rows arrive corrected).
             return
-        affected = stored.join(side, cond, "left_semi")
-        self.overwrite_partitions(update(affected))
+        affected = update(stored.join(side, cond, "left_semi"))
+        if in_place:
+            self._insert_over(affected, "dynamic", rebalance=False, spark__sql__maxConcurrentOutputFileWriters=OPEN_FILES)
+        else:
+            self.overwrite_partitions(affected)
 

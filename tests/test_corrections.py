@@ -91,3 +91,23 @@ def test_months_as_closed_and_as_of_today(spark):
            for r in analytics.month_close_adjustments(rows).collect()}
     assert got == {(1, 1): (20, 7, -13), (1, 2): (0, 0, 0), (1, 3): (0, 4, 4), (1, 4): (0, 6, 6), (1, 5): (2, 0, -2),
                    (2, 1): (3, 3, 0)}
+
+
+def test_corrected_partitions_are_written_where_they_are_read(spark, monkeypatch):
+    fact = PartitionedTable(spark, "fact", STAGING_SCHEMA, ("date",))
+    loaded = dt.datetime(2023, 2, 1)
+    fact.append(staged(spark, *[(day, "IO", item, item, "f", loaded) for day in (D(2023, 1, 1), D(2023, 1, 2), None)
+                                for item in (1, 5, None, 5)]))
+    plans = []
+    aligned = PartitionedTable._aligned
+
+    def noted(table, *args):
+        plans.append(aligned(table, *args))
+        return plans[-1]
+
+    monkeypatch.setattr(PartitionedTable, "_aligned", noted)
+    correct_stored(fact, "edi_order_number", resolve_corrections(pairs(spark, (1, 2))))
+    assert len(plans) == 1 and "Rebalance" not in plans[0]._jdf.queryExecution().analyzed().toString()
+    got = [(r["date"], r["edi_order_number"], r["impressions"]) for r in fact.read().collect()]
+    want = [(day, new, old) for day in (D(2023, 1, 1), D(2023, 1, 2), None) for old, new in ((1, 2), (5, 5), (None, None), (5, 5))]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
