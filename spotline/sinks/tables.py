@@ -147,7 +147,12 @@ class PartitionedTable:
                 (write_undated or self.append)(rows.where(F.col(date_col).isNull()))
             specs = [dict(scope, **{date_col: r[date_col]}) for r in info if not r["_undated"]]
             if specs:
-                self.drop_partitions(specs)
+                # A date that was never stored has nothing to empty; each drop is a job of its own.
+                stored = self.read()
+                for column, value in scope.items():
+                    stored = stored.where(F.col(column) == value)
+                held = {r[0] for r in stored.select(date_col).distinct().collect()}
+                self.drop_partitions([spec for spec in specs if spec[date_col] in held])
         finally:
             rows.unpersist()
 

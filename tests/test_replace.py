@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
 from spotline.operators.replace import replace_dates
 from spotline.plans import totals
@@ -104,3 +104,15 @@ def test_pure_replace_dates_keeps_null_dates_and_other_scope(spark):
     out = replace_dates(target, rows, dates, "event_date", {"partner": "S"})
     assert sorted(spark_rows(out), key=repr) == sorted([("S", None, 2), ("O", D(2023, 1, 1), 3),
                                                         ("S", D(2023, 1, 1), 4)], key=repr)
+
+
+def test_only_stored_dates_are_emptied(spark, monkeypatch):
+    table = PartitionedTable(spark, "days", T.StructType.fromDDL("n long, day date"), ("day",))
+    rows = spark.sql("select 1L n, date'2023-01-01' day")
+    dates = spark.sql("select explode(array(date'2023-01-01', date'2023-01-02')) day")
+    emptied, drop = [], table.drop_partitions
+    monkeypatch.setattr(table, "drop_partitions", lambda specs: (emptied.extend(specs), drop(specs)))
+    table.replace_dates(rows, dates, "day")
+    assert emptied == [] and table.read().count() == 1
+    table.replace_dates(rows.where("false"), dates, "day")
+    assert len(emptied) == 1 and table.read().count() == 0
