@@ -47,6 +47,17 @@ def spark_rows(df) -> list[tuple]:
     return sorted(out, key=_key)
 
 
+def counted(df):
+    """``df`` and an accumulator that counts its rows each time they are read."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    return df.mapInArrow(count, df.schema), read
+
+
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
