@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.corrections import correct_stored, corrections_by_order, resolve_corrections
-from ..operators.current import current_rows
+from ..operators.current import current_rows, date_owners, delivered_dates, rows_in_use
 from ..operators.replace import remap_value
 from ..operators.sizing import release_sides
 from ..plans import analytics, audits, checks, facts, guard, runs, totals
@@ -388,18 +389,23 @@ def daily_refresh_run(spark: SparkSession, tables_dir: str, partner: str = PARTN
 
     spot = _spot(spark, tables_dir)
     lr = src.load_runs(spark, tables_dir)
-    last = (spot.groupBy("file_name").agg(F.max("insertion_datetime").alias("t"))
+    shared_root(spark)
+    days = delivered_dates(spot).checkpoint()
+    last = (days.groupBy("file_name").agg(F.max("insertion_datetime").alias("t"))
             .orderBy(F.desc("t"), F.desc("file_name")).first())
-    earlier = spot.where(F.col("file_name") != last["file_name"])
+    is_earlier = F.col("file_name") != last["file_name"]
+    before = days.where(is_earlier)
+    # Later deliveries replaced most of the earlier rows; what is left fills all targets.
+    earlier = rows_in_use(spot.where(is_earlier), [
+        date_owners(before), date_owners(before.where("edi_order_number is not null")),
+        date_owners(facts.applied_rows(before, lr), ("started_at", "file_name"))]).persist(StorageLevel.MEMORY_AND_DISK)
     wh = Warehouse.create(spark)
-    seeded = facts.fact_refresh(earlier, lr, remap=False)
-    wh.fact.replace_dates(seeded, None, "date")
-    for table, rows in ((wh.line_item_daily, totals.line_item_daily_remapped(earlier, partner)),
-                        (wh.dma_daily, totals.dma_daily_remapped(earlier, src.market_codes(spark, tables_dir),
-                                                                 partner)),
-                        (wh.network_daily, totals.network_daily(earlier, src.network_map(spark, tables_dir),
-                                                                partner))):
-        table.replace_dates(rows, rows.select("event_date"), "event_date", {"partner": partner})
+    # The targets are new, so there are no dates to replace.
+    wh.fact.append(facts.fact_refresh(earlier, lr, remap=False))
+    wh.line_item_daily.append(totals.line_item_daily_remapped(earlier, partner))
+    wh.dma_daily.append(totals.dma_daily_remapped(earlier, src.market_codes(spark, tables_dir), partner))
+    wh.network_daily.append(totals.network_daily(earlier, src.network_map(spark, tables_dir), partner))
+    earlier.unpersist()
     ok = facts.successful_loads(lr).where(F.col("file_name") == last["file_name"]).first()
     run = RunContext(run_time=ok["started_at"] if ok else last["t"], dag_id=ok["dag_id"] if ok else DAG_ID,
                      dag_run_id=ok["run_id"] if ok else None)
